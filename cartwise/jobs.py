@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.operators import calendar, features_a
+from cartwise.operators import calendar, denormalise, features_a, features_b
+from cartwise.session import job_folder
+from cartwise.sources.sinks import write_parquet
 from cartwise.sources.tables import load_shop
 
 
@@ -71,3 +73,63 @@ def cart_trend_repeat(
 
 def bought_label_a(spark: SparkSession, source_dir: str) -> DataFrame:
     return features_a.bought_label_a(_data(spark, source_dir))
+
+
+# -- variant B features -------------------------------------------------------
+
+
+def product_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features_b.product_stats(_data(spark, source_dir))
+
+
+def user_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features_b.user_stats(_data(spark, source_dir))
+
+
+def user_product_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features_b.user_product_stats(_data(spark, source_dir))
+
+
+def gap_mean_with_single(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features_b.gap_mean_with_single(_data(spark, source_dir))
+
+
+def cart_trend_all(spark: SparkSession, source_dir: str, margin: float = 2.1) -> DataFrame:
+    return features_b.cart_trend_all(_data(spark, source_dir), margin)
+
+
+def single_purchase_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features_b.single_purchase_pairs(_data(spark, source_dir))
+
+
+def user_order_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features_b.user_order_span(_data(spark, source_dir))
+
+
+# -- denormalised tables ------------------------------------------------------
+
+
+def denormalised_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return denormalise.denormalised_lines(_data(spark, source_dir))
+
+
+def split_by_eval_set(spark: SparkSession, source_dir: str, eval_set: str = "prior") -> DataFrame:
+    return denormalise.split_by_eval_set(_data(spark, source_dir), eval_set)
+
+
+def prior_lines_of_split(spark: SparkSession, source_dir: str, split: str = "train") -> DataFrame:
+    return denormalise.prior_lines_of_split(_data(spark, source_dir), split)
+
+
+def denormalised_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue with aisle and department names, written for the feature jobs."""
+    path = job_folder(spark, "denormalised_products", source_dir)
+    return write_parquet(denormalise.denormalised_products(_data(spark, source_dir)), path)
+
+
+def train_line_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return denormalise.train_line_users(_data(spark, source_dir))
+
+
+def sampled_prior_baskets(spark: SparkSession, source_dir: str, n: int = 3000, seed: int = 1) -> DataFrame:
+    return denormalise.sampled_prior_baskets(_data(spark, source_dir), n, seed)

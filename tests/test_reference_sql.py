@@ -10,27 +10,13 @@ from cartwise import jobs
 from cartwise.reference_sql import names, sql_text
 from tests.compare import assert_same_rows
 
-QUERIES = {
-    "order_calendar": jobs.order_calendar,
-    "purchase_gaps": jobs.purchase_gaps,
-    "order_day_part_flags": jobs.order_day_part_flags,
-    "next_order_context": jobs.next_order_context,
-    "gap_median": jobs.gap_median,
-    "day_part_mode": jobs.day_part_mode,
-    "weekend_mode": jobs.weekend_mode,
-    "purchase_probability": jobs.purchase_probability,
-    "basket_size_median": jobs.basket_size_median,
-    "cart_trend_repeat": jobs.cart_trend_repeat,
-    "bought_label_a": jobs.bought_label_a,
-}
-
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(set(QUERIES) & set(names())))
+@pytest.mark.parametrize("name", names())
 def test_matches_reference_sql(spark, data_root, name, folder):
     source = f"{data_root}/{folder}"
-    assert_same_rows(QUERIES[name](spark, source), source, sql_text(name))
+    assert_same_rows(getattr(jobs, name)(spark, source), source, sql_text(name))
 
 
 def test_every_sql_file_has_a_query():
-    assert set(names()) <= set(QUERIES)
+    assert all(callable(getattr(jobs, n, None)) for n in names())
