@@ -9,10 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.operators import calendar, denormalise, features_a, features_b
+from cartwise.operators import (
+    calendar,
+    cooccurrence,
+    denormalise,
+    features_a,
+    features_b,
+    quality,
+    reports,
+    sketches,
+)
 from cartwise.session import job_folder
 from cartwise.sources.sinks import write_parquet
-from cartwise.sources.tables import load_shop
+from cartwise.sources.tables import load_raw, load_shop
 
 
 def _data(spark: SparkSession, source_dir: str):
@@ -133,3 +142,93 @@ def train_line_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sampled_prior_baskets(spark: SparkSession, source_dir: str, n: int = 3000, seed: int = 1) -> DataFrame:
     return denormalise.sampled_prior_baskets(_data(spark, source_dir), n, seed)
+
+
+# -- reports ------------------------------------------------------------------
+
+
+def top_products_by_department(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return reports.top_products_by_department(_data(spark, source_dir), k)
+
+
+def aisle_reorder_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.aisle_reorder_rates(_data(spark, source_dir))
+
+
+def department_day_part_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.department_day_part_share(_data(spark, source_dir))
+
+
+def order_time_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_time_heatmap(_data(spark, source_dir))
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.basket_size_distribution(_data(spark, source_dir))
+
+
+def days_between_orders_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.days_between_orders_histogram(_data(spark, source_dir))
+
+
+def user_top_products(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    return reports.user_top_products(_data(spark, source_dir), k)
+
+
+def new_product_share_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.new_product_share_by_department(_data(spark, source_dir))
+
+
+# -- co-occurrence ------------------------------------------------------------
+
+
+def product_pair_cooccurrence(spark: SparkSession, source_dir: str, min_support: int = 50) -> DataFrame:
+    return cooccurrence.product_pair_cooccurrence(_data(spark, source_dir), min_support)
+
+
+def association_rules(
+    spark: SparkSession, source_dir: str, min_support: int = 50, min_confidence: float = 0.1
+) -> DataFrame:
+    return cooccurrence.association_rules(_data(spark, source_dir), min_support, min_confidence)
+
+
+def approx_pair_cooccurrence(
+    spark: SparkSession, source_dir: str, fraction: float = 0.1, seed: int = 7, min_est: float = 10_000
+) -> DataFrame:
+    return cooccurrence.approx_pair_cooccurrence(_data(spark, source_dir), fraction, seed, min_est)
+
+
+# -- sketches -----------------------------------------------------------------
+
+
+def approx_distinct_products_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_products_per_user(_data(spark, source_dir))
+
+
+def approx_buyers_by_aisle(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_buyers_by_aisle(_data(spark, source_dir))
+
+
+def approx_gap_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_gap_quantiles(_data(spark, source_dir))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
+    return sketches.approx_heavy_hitter_products(_data(spark, source_dir), share)
+
+
+# -- data checks --------------------------------------------------------------
+
+
+def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Defect counts of the raw tables, written as a report table."""
+    path = job_folder(spark, "data_quality_report", source_dir)
+    return write_parquet(quality.data_quality_report(load_raw(spark, source_dir)), path)
+
+
+def reorder_label_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.reorder_label_check(_data(spark, source_dir))
+
+
+def order_line_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.order_line_completeness(_data(spark, source_dir))
