@@ -19,8 +19,9 @@ from cartwise.operators import (
     reports,
     sketches,
 )
+from cartwise.plans import baskets, matrix_a, matrix_b
 from cartwise.session import job_folder
-from cartwise.sources.sinks import write_parquet
+from cartwise.sources.sinks import write_basket_file, write_parquet
 from cartwise.sources.tables import load_raw, load_shop
 
 
@@ -232,3 +233,61 @@ def reorder_label_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_line_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.order_line_completeness(_data(spark, source_dir))
+
+
+# -- feature matrices ---------------------------------------------------------
+
+
+def build_feature_matrix_a_train(spark: SparkSession, source_dir: str, margin: float = 2.1) -> DataFrame:
+    """Labelled variant A rows of train users, written for the model phase."""
+    path = job_folder(spark, "feature_matrix_a", source_dir, "train", margin)
+    return write_parquet(matrix_a.feature_matrix_a(_data(spark, source_dir), "train", margin), path)
+
+
+def build_feature_matrix_a_test(spark: SparkSession, source_dir: str, margin: float = 2.1) -> DataFrame:
+    """Unlabelled variant A rows of test users, written for scoring."""
+    path = job_folder(spark, "feature_matrix_a", source_dir, "test", margin)
+    return write_parquet(matrix_a.feature_matrix_a(_data(spark, source_dir), "test", margin), path)
+
+
+def build_feature_matrix_b(spark: SparkSession, source_dir: str, margin: float = 2.1) -> DataFrame:
+    """Variant B matrix of all pairs with the raw label, written for the model phase."""
+    path = job_folder(spark, "feature_matrix_b", source_dir, margin)
+    return write_parquet(matrix_b.feature_matrix_b(_data(spark, source_dir), margin), path)
+
+
+def train_split_b(spark: SparkSession, source_dir: str) -> DataFrame:
+    return matrix_b.train_split_b(matrix_b.feature_matrix_b(_data(spark, source_dir)))
+
+
+def test_split_b(spark: SparkSession, source_dir: str) -> DataFrame:
+    return matrix_b.test_split_b(matrix_b.feature_matrix_b(_data(spark, source_dir)))
+
+
+def train_sample(spark: SparkSession, source_dir: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    return matrix_b.train_sample(matrix_b.feature_matrix_b(_data(spark, source_dir)), fraction, seed)
+
+
+# -- basket files and their evaluation ----------------------------------------
+
+
+def basket_text_from_probability(spark: SparkSession, source_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Basket file of test orders from purchase probability, written as CSV."""
+    path = job_folder(spark, "basket_text_from_probability", source_dir, threshold)
+    rows = baskets.basket_text_from_probability(_data(spark, source_dir), threshold)
+    return write_basket_file(rows, path)
+
+
+def basket_text_anti_from_rate(spark: SparkSession, source_dir: str, threshold: float = 0.21) -> DataFrame:
+    """Variant B basket file scored by the pair's order rate, written as CSV."""
+    path = job_folder(spark, "basket_text_anti_from_rate", source_dir, threshold)
+    scored = matrix_b.test_split_b(matrix_b.feature_matrix_b(_data(spark, source_dir)))
+    return write_basket_file(baskets.baskets_from_scores(scored, "up_order_rate", threshold), path)
+
+
+def basket_f1_evaluation(spark: SparkSession, source_dir: str, threshold: float = 0.3) -> DataFrame:
+    return baskets.basket_f1_evaluation(_data(spark, source_dir), threshold)
+
+
+def threshold_sweep_f1(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.threshold_sweep_f1(_data(spark, source_dir))

@@ -37,8 +37,8 @@ def prior_orders(data: ShopData, users: DataFrame | None = None) -> DataFrame:
 def order_calendar(data: ShopData, variant: str = "a", users: DataFrame | None = None) -> DataFrame:
     """Running days per prior order of each user and the user's whole span.
 
-    Columns: user_id, order_id, order_number, days_since_prior_order (null as
-    0), cumsum_days, max_period.
+    Columns: user_id, order_id, order_number, order_dow, order_hour_of_day,
+    days_since_prior_order (null as 0), cumsum_days, max_period.
     """
     if variant not in VARIANTS:
         raise ValueError(f"variant must be one of {VARIANTS}")
@@ -50,7 +50,14 @@ def order_calendar(data: ShopData, variant: str = "a", users: DataFrame | None =
     running = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = by_user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        orders.select("user_id", "order_id", "order_number", days.alias("days_since_prior_order"))
+        orders.select(
+            "user_id",
+            "order_id",
+            "order_number",
+            "order_dow",
+            "order_hour_of_day",
+            days.alias("days_since_prior_order"),
+        )
         .withColumn("cumsum_days", F.sum("days_since_prior_order").over(running))
         .withColumn("max_period", F.max("cumsum_days").over(whole))
     )

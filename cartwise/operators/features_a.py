@@ -51,17 +51,44 @@ def gap_median(data: ShopData, split: str = "train") -> DataFrame:
     )
 
 
-def day_part_mode(data: ShopData, split: str = "train") -> DataFrame:
-    """Most frequent day part of a pair's purchases; ties go to A, E, M, O in that order."""
+DAY_PART_CODES = [AFTERNOON, EVENING, MORNING, OTHER]  # alphabetical: the tie order
+
+
+def day_part_counts() -> list:
+    """Aggregates counting a pair's lines in each day part (null hours not counted)."""
     part = day_part("order_hour_of_day")
-    codes = [AFTERNOON, EVENING, MORNING, OTHER]  # alphabetical: the tie order
-    counts = split_prior_lines(data, split).groupBy(*PAIR).agg(
-        *[F.count_if(part == code).alias(f"n_{code}") for code in codes]
-    )
-    best = F.greatest(*[F.col(f"n_{code}") for code in codes])
-    choice = F.when(F.col(f"n_{codes[0]}") == best, F.lit(codes[0]))
-    for code in codes[1:]:
+    return [F.count_if(part == code).alias(f"n_{code}") for code in DAY_PART_CODES]
+
+
+def day_part_choice() -> tuple:
+    """(best day part, its count) over the columns of ``day_part_counts``."""
+    best = F.greatest(*[F.col(f"n_{code}") for code in DAY_PART_CODES])
+    choice = F.when(F.col(f"n_{DAY_PART_CODES[0]}") == best, F.lit(DAY_PART_CODES[0]))
+    for code in DAY_PART_CODES[1:]:
         choice = choice.when(F.col(f"n_{code}") == best, F.lit(code))
+    return choice, best
+
+
+def weekend_counts() -> list:
+    """Aggregates counting a pair's weekday (0) and weekend (1) lines."""
+    flag = weekend("order_dow")
+    return [F.count_if(flag == 0).alias("n_wk0"), F.count_if(flag == 1).alias("n_wk1")]
+
+
+def weekend_choices() -> tuple:
+    """(array of tied best (weekend, weekend_count) structs, best count)."""
+    best = F.greatest("n_wk0", "n_wk1")
+    options = F.array(
+        F.struct(F.lit(0).alias("weekend"), F.col("n_wk0").alias("weekend_count")),
+        F.struct(F.lit(1).alias("weekend"), F.col("n_wk1").alias("weekend_count")),
+    )
+    return F.filter(options, lambda o: o["weekend_count"] == best), best
+
+
+def day_part_mode(data: ShopData, split: str = "train") -> DataFrame:
+    """Most frequent day part of a pair's purchases; ties go to A, E, M, O in that order."""
+    counts = split_prior_lines(data, split).groupBy(*PAIR).agg(*day_part_counts())
+    choice, best = day_part_choice()
     return counts.filter(best > 0).select(
         *PAIR, choice.alias("day_part"), best.alias("day_part_count")
     )
@@ -69,19 +96,11 @@ def day_part_mode(data: ShopData, split: str = "train") -> DataFrame:
 
 def weekend_mode(data: ShopData, split: str = "train") -> DataFrame:
     """Weekend value (0/1) most frequent in a pair's purchases; ties give both rows."""
-    flag = weekend("order_dow")
-    counts = split_prior_lines(data, split).groupBy(*PAIR).agg(
-        F.count_if(flag == 0).alias("n0"), F.count_if(flag == 1).alias("n1")
-    )
-    best = F.greatest("n0", "n1")
-    options = F.array(
-        F.struct(F.lit(0).alias("weekend"), F.col("n0").alias("weekend_count")),
-        F.struct(F.lit(1).alias("weekend"), F.col("n1").alias("weekend_count")),
-    )
+    counts = split_prior_lines(data, split).groupBy(*PAIR).agg(*weekend_counts())
+    modes, best = weekend_choices()
     return (
         counts.filter(best > 0)
-        .select(*PAIR, F.filter(options, lambda o: o["weekend_count"] == best).alias("modes"))
-        .select(*PAIR, F.explode("modes").alias("m"))
+        .select(*PAIR, F.explode(modes).alias("m"))
         .select(*PAIR, "m.weekend", "m.weekend_count")
     )
 
@@ -104,15 +123,23 @@ def purchase_probability(data: ShopData, split: str = "train") -> DataFrame:
     )
 
 
-def basket_size_median(data: ShopData, split: str = "train") -> DataFrame:
-    """Rounded median basket size of the user's prior orders (an empty order counts 1)."""
-    orders = prior_orders(data, split_users(data, split))
+def prior_order_sizes(data: ShopData, users: DataFrame | None = None) -> DataFrame:
+    """(user_id, order_id, size) per prior order; an order without lines has size 1.
+
+    The per-order line count needs no shuffle: lines are partitioned by order_id.
+    """
     sizes = data.prior_lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
-    per_order = orders.join(sizes, "order_id", "left").select(
-        "user_id", F.coalesce(F.col("size"), F.lit(1)).alias("size")
+    return prior_orders(data, users).join(sizes, "order_id", "left").select(
+        "user_id", "order_id", F.coalesce(F.col("size"), F.lit(1)).alias("size")
     )
-    return per_order.groupBy("user_id").agg(
-        round_half_even(F.median("size")).alias("median_num_prod")
+
+
+def basket_size_median(data: ShopData, split: str = "train") -> DataFrame:
+    """Rounded median basket size of the user's prior orders (an empty order counts 1)."""
+    return (
+        prior_order_sizes(data, split_users(data, split))
+        .groupBy("user_id")
+        .agg(round_half_even(F.median("size")).alias("median_num_prod"))
     )
 
 
