@@ -19,9 +19,10 @@ from cartwise.operators import (
     reports,
     sketches,
 )
+from cartwise.models import boosted, forest, neighbours
 from cartwise.plans import baskets, matrix_a, matrix_b
 from cartwise.session import job_folder
-from cartwise.sources.sinks import write_basket_file, write_parquet
+from cartwise.sources.sinks import stored_or_build, write_basket_file, write_parquet
 from cartwise.sources.tables import load_raw, load_shop
 
 
@@ -291,3 +292,130 @@ def basket_f1_evaluation(spark: SparkSession, source_dir: str, threshold: float
 
 def threshold_sweep_f1(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.threshold_sweep_f1(_data(spark, source_dir))
+
+
+# -- models -------------------------------------------------------------------
+
+
+def _stored_matrix_a(spark: SparkSession, source_dir: str, split: str, margin: float = 2.1) -> DataFrame:
+    path = job_folder(spark, "feature_matrix_a", source_dir, split, margin)
+    return stored_or_build(spark, path, lambda: matrix_a.feature_matrix_a(_data(spark, source_dir), split, margin))
+
+
+def _stored_matrix_b(spark: SparkSession, source_dir: str, margin: float = 2.1) -> DataFrame:
+    path = job_folder(spark, "feature_matrix_b", source_dir, margin)
+    return stored_or_build(spark, path, lambda: matrix_b.feature_matrix_b(_data(spark, source_dir), margin))
+
+
+def _stored_sample_b(spark: SparkSession, source_dir: str, fraction: float, seed: int) -> DataFrame:
+    path = job_folder(spark, "train_sample_b", source_dir, fraction, seed)
+    matrix = _stored_matrix_b(spark, source_dir)
+    return stored_or_build(spark, path, lambda: matrix_b.train_sample(matrix, fraction, seed))
+
+
+def forest_department_scores(
+    spark: SparkSession, source_dir: str, num_trees: int = 500, max_depth: int = 10, threshold: float = 0.3, seed: int = 1
+) -> DataFrame:
+    """Per-department forests on the stored A tables; scored sets written per department."""
+    train = _stored_matrix_a(spark, source_dir, "train")
+    test = _stored_matrix_a(spark, source_dir, "test")
+    out = job_folder(spark, "forest_department_scores", source_dir, num_trees, max_depth, threshold, seed)
+    return forest.forest_department_scores(spark, train, test, out, num_trees, max_depth, threshold, seed)
+
+
+def forest_department_baskets(
+    spark: SparkSession, source_dir: str, num_trees: int = 500, max_depth: int = 10, threshold: float = 0.3, seed: int = 1
+) -> DataFrame:
+    """Basket file of every test order from the per-department forests."""
+    scores = forest_department_scores(spark, source_dir, num_trees, max_depth, threshold, seed)
+    data = _data(spark, source_dir)
+    positives = scores.filter("label = 1").select("user_id", "product_id")
+    test_orders = data.orders.filter("eval_set = 'test'")
+    path = job_folder(spark, "forest_department_baskets", source_dir, num_trees, max_depth, threshold, seed)
+    return write_basket_file(baskets.baskets_for_orders(test_orders, positives), path)
+
+
+def forest_all_departments(
+    spark: SparkSession, source_dir: str, num_trees: int = 500, max_depth: int = 10, threshold: float = 0.3, seed: int = 1
+) -> DataFrame:
+    train = _stored_matrix_a(spark, source_dir, "train")
+    test = _stored_matrix_a(spark, source_dir, "test")
+    return forest.forest_all_departments(train, test, num_trees, max_depth, threshold, seed)
+
+
+def forest_feature_importance(
+    spark: SparkSession, source_dir: str, fraction: float = 0.1, num_trees: int = 500, seed: int = 42
+) -> DataFrame:
+    sample = _stored_sample_b(spark, source_dir, fraction, seed)
+    return forest.forest_feature_importance(sample, matrix_b.FEATURES_B, num_trees)
+
+
+def forest_product_as_class(spark: SparkSession, source_dir: str, num_trees: int = 20, max_depth: int = 8) -> DataFrame:
+    lines = denormalise.split_by_eval_set(_data(spark, source_dir), "prior")
+    return forest.forest_product_as_class(lines, num_trees, max_depth)
+
+
+def _boosted_b(spark: SparkSession, source_dir: str, fraction: float = 0.2, seed: int = 42):
+    """The variant B boosted model, fitted once and saved with its settings."""
+    from pyspark.ml import PipelineModel
+
+    from cartwise.sources.sinks import is_complete
+
+    sample = _stored_sample_b(spark, source_dir, fraction, seed)
+    path = job_folder(spark, "boosted_model_b", source_dir, fraction, seed, sorted(boosted.B_SETTINGS.items()))
+    if is_complete(spark, f"{path}/metadata"):
+        return PipelineModel.load(path), sample
+    model = boosted.fit_boosted(sample, matrix_b.FEATURES_B, [], "reordered", boosted.B_SETTINGS, seed)
+    model.write().overwrite().save(path)
+    return model, sample
+
+
+def boosted_tree_scores(spark: SparkSession, source_dir: str, threshold: float = 0.21) -> DataFrame:
+    model, _ = _boosted_b(spark, source_dir)
+    test = matrix_b.test_split_b(_stored_matrix_b(spark, source_dir))
+    return boosted.score(model, test, matrix_b.FEATURES_B, [], ["order_id", "product_id"], threshold)
+
+
+def boosted_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    model, sample = _boosted_b(spark, source_dir)
+    return boosted.boosted_feature_importance(model, sample, matrix_b.FEATURES_B)
+
+
+def training_logloss(spark: SparkSession, source_dir: str) -> DataFrame:
+    model, sample = _boosted_b(spark, source_dir)
+    return boosted.training_logloss(model, sample, matrix_b.FEATURES_B, "reordered")
+
+
+def boosted_tree_baskets(spark: SparkSession, source_dir: str, threshold: float = 0.21) -> DataFrame:
+    """Variant B pipeline end to end: stored features, model, importance table, basket file."""
+    folder = job_folder(spark, "boosted_tree_baskets", source_dir, threshold)
+    write_parquet(boosted_feature_importance(spark, source_dir), f"{folder}/importance")
+    scored = boosted_tree_scores(spark, source_dir, threshold)
+    return write_basket_file(baskets.baskets_from_scores(scored, "score", threshold), f"{folder}/baskets")
+
+
+def boosted_trees_a_features(
+    spark: SparkSession, source_dir: str, rounds: int = 20, threshold: float = 0.3, seed: int = 1
+) -> DataFrame:
+    """Boosted trees of depth 15 on the A rows, categorical inputs as categories."""
+    train = _stored_matrix_a(spark, source_dir, "train")
+    test = _stored_matrix_a(spark, source_dir, "test")
+    numeric = ["median_prod_day_gap", "prod_prob_rank", "weekend", "median_num_prod", "cart_order_down",
+               "weekend_recent", "days_since_prior_order"]
+    categorical = ["day_part", "aisle_id", "department_id", "day_part_recent"]
+    settings = {"maxIter": rounds, "maxDepth": 15, "lossType": "logistic"}
+    model = boosted.fit_boosted(train, numeric, categorical, "bought", settings, seed)
+    return boosted.score(model, test, numeric, categorical, ["user_id", "product_id", "weekend"], threshold)
+
+
+def knn_vote(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Exact k-NN reorder vote of every test pair against all train rows of variant B."""
+    matrix = _stored_matrix_b(spark, source_dir)
+    reference = matrix_b.train_split_b(matrix)
+    return neighbours.knn_vote(reference, matrix_b.test_split_b(matrix), matrix_b.FEATURES_B, k)
+
+
+def lsh_knn_vote(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    matrix = _stored_matrix_b(spark, source_dir)
+    reference = matrix_b.train_split_b(matrix)
+    return neighbours.lsh_knn_vote(reference, matrix_b.test_split_b(matrix), matrix_b.FEATURES_B, k)

@@ -14,7 +14,9 @@ import hashlib
 from pyspark.sql import SparkSession
 
 
-def local_session(app_name: str = "cartwise", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app_name: str = "cartwise", cores: str = "*", shuffle_partitions: int = 8, memory: str = "8g"
+) -> SparkSession:
     """A local session with the settings the library is tuned for.
 
     AQE is on so that shuffle partitions are coalesced and skewed joins split
@@ -23,12 +25,14 @@ def local_session(app_name: str = "cartwise", cores: str = "*", shuffle_partitio
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
