@@ -22,8 +22,11 @@ from cartwise.operators import (
 from cartwise.models import boosted, forest, neighbours
 from cartwise.plans import baskets, matrix_a, matrix_b
 from cartwise.session import job_folder
+from cartwise.sources import ingest
 from cartwise.sources.sinks import stored_or_build, write_basket_file, write_parquet
-from cartwise.sources.tables import load_raw, load_shop
+from cartwise.sources.tables import delivery_files, load_raw, load_shop, read_delivery
+from cartwise.sources.upsert import OrderStore, UserProductStatsStore
+from cartwise.streaming import streams
 
 
 def _data(spark: SparkSession, source_dir: str):
@@ -419,3 +422,73 @@ def lsh_knn_vote(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame
     matrix = _stored_matrix_b(spark, source_dir)
     reference = matrix_b.train_split_b(matrix)
     return neighbours.lsh_knn_vote(reference, matrix_b.test_split_b(matrix), matrix_b.FEATURES_B, k)
+
+
+# -- ingestion and merges -----------------------------------------------------
+
+
+def ingest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated orders; invalid rows go to the quarantine beside the clean table."""
+    folder = job_folder(spark, "ingest_orders", source_dir)
+    return ingest.ingest_orders(load_raw(spark, source_dir).orders, folder)
+
+
+def ingest_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated prior and train lines with their set; orphans and bad rows are quarantined."""
+    raw = load_raw(spark, source_dir)
+    folder = job_folder(spark, "ingest_order_lines", source_dir)
+    return ingest.ingest_order_lines(raw.prior_lines, raw.train_lines, raw.orders, folder)
+
+
+def upsert_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge each delivered file of the order table into the stored order table."""
+    store = OrderStore(spark, job_folder(spark, "upsert_orders", source_dir))
+    for path in delivery_files(spark, source_dir, "shop_orders"):
+        store.merge(read_delivery(spark, path, "shop_orders"), path.rsplit("/", 1)[1])
+    return store.clean()
+
+
+def upsert_user_product_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge each delivered file of prior lines into the stored pair statistics."""
+    store = UserProductStatsStore(spark, job_folder(spark, "upsert_user_product_stats", source_dir))
+    orders = _data(spark, source_dir).orders
+    for path in delivery_files(spark, source_dir, "prior_lines"):
+        store.merge(read_delivery(spark, path, "prior_lines"), orders, path.rsplit("/", 1)[1])
+    return store.table()
+
+
+# -- streams ------------------------------------------------------------------
+
+
+def streaming_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drain the order stream into the exactly-once row log; return the clean orders."""
+    stream = streams.OrderIngestStream(spark, job_folder(spark, "streaming_order_ingest", source_dir))
+    stream.run(streams.stream_table(spark, source_dir, "shop_orders"))
+    return stream.clean()
+
+
+def streaming_line_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drain the prior line stream; return the lines whose prior order is known."""
+    stream = streams.LineIngestStream(spark, job_folder(spark, "streaming_line_ingest", source_dir))
+    stream.run(streams.stream_table(spark, source_dir, "prior_lines"))
+    return stream.clean(load_raw(spark, source_dir).orders)
+
+
+def streaming_order_time_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    counts = streams.CountStream(
+        spark, job_folder(spark, "streaming_order_time_counts", source_dir), ["order_dow", "order_hour_of_day"]
+    )
+    counts.run(streams.order_time_counts(streams.stream_table(spark, source_dir, "shop_orders")))
+    return counts.current(streams.ORDER_TIME_SCHEMA)
+
+
+def streaming_product_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    counts = streams.CountStream(spark, job_folder(spark, "streaming_product_counts", source_dir), ["product_id"])
+    counts.run(streams.product_counts(streams.stream_table(spark, source_dir, "prior_lines")))
+    return counts.current(streams.PRODUCT_COUNTS_SCHEMA)
+
+
+def streaming_user_order_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    counts = streams.CountStream(spark, job_folder(spark, "streaming_user_order_stats", source_dir), ["user_id"])
+    counts.run(streams.user_order_stats(streams.stream_table(spark, source_dir, "shop_orders")))
+    return counts.current(streams.USER_ORDER_STATS_SCHEMA)

@@ -155,3 +155,27 @@ def clean(raw: RawShopData) -> ShopData:
 def load_shop(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> ShopData:
     """Load and clean the shop tables found in ``source_dir``."""
     return clean(load_raw(spark, source_dir, fmt))
+
+
+def delivery_files(spark: SparkSession, source_dir: str, name: str) -> list[str]:
+    """The Parquet files of table ``name``, in name order; each file is one delivery.
+
+    A table stored as a single ``<name>.parquet`` file is one delivery. Only
+    file names pass through the driver, never rows.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+    fs = root.getFileSystem(conf)
+    if not fs.getFileStatus(root).isDirectory():
+        return [str(root)]
+    files = [
+        s.getPath()
+        for s in fs.listStatus(root)
+        if s.isFile() and s.getPath().getName().endswith(".parquet")
+    ]
+    return [str(p) for p in sorted(files, key=lambda p: p.getName())]
+
+
+def read_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
