@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.code_path import send_package
+from cartwise.llm.record_batches import small
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 #: What may not appear in a text as it is: any ``<|``, and the marks of two common chat templates.
@@ -116,7 +117,7 @@ def format_turns(turns: DataFrame, conv_col="conv_id", turn_col="turn", role_col
     plain = source.schema["content"].dataType.simpleString() == "string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for role, content in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 parts = [{"type": "text", "text": content}] if plain else [p for p in content or [] if p]

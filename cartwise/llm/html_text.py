@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.llm.record_batches import small
 from cartwise.llm.scratch import Scratch
 
 _TAG = re.compile(
@@ -173,7 +174,7 @@ def main_texts(
     block = pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             rows, digests = [], []
             for html in batch.column(3).to_pylist():
                 found = page_blocks(html or "")

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.llm.record_batches import small
 from cartwise.llm.scratch import Scratch
 from cartwise.llm.word_vocabulary import vocabulary
 
@@ -142,7 +143,7 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, vocabulary_path: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, task = vocabulary(vocabulary_path), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
-        for batch in batches:
+        for batch in small(batches):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             rows = []
             for at in range(0, len(texts), 256):

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwise.llm.record_batches import small
 from cartwise.llm.scratch import Scratch
 from cartwise.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 
@@ -109,7 +110,7 @@ def _find_segments(source: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
-        for batch in batches:
+        for batch in small(batches):
             texts = [t or b"" for t in batch.column(2).to_pylist()]
             for first, joined, sizes in _joined(texts):
                 starts = np.cumsum(sizes) - sizes
@@ -144,7 +145,7 @@ def _packed(source: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=3)
-        for batch in batches:
+        for batch in small(batches):
             column = pa.array([press.compress(t or b"") for t in batch.column("text").to_pylist()], pa.binary())
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "text", column)
@@ -164,7 +165,7 @@ def _contents(parts: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdDecompressor()
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for packed, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 text = press.decompress(packed)
@@ -368,7 +369,7 @@ def without_repeats(
     id_col: str = "doc_id",
     text_col: str = "text",
     length: int = 200,
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 1 << 20,
     carried: Sequence[str] = (),
 ) -> DataFrame:
     """``(id, kept, kept_text, n_bytes, removed)`` and the columns ``carried`` for every row of ``docs``.
@@ -391,7 +392,7 @@ def without_repeats(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdDecompressor()
-        for batch in batches:
+        for batch in small(batches):
             kept, sizes, removed = [], [], []
             for packed, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 data = press.decompress(packed)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.code_path import send_package
+from cartwise.llm.record_batches import small
 from cartwise.llm.word_vocabulary import WordVocabulary, vocabulary
 
 #: Classes of characters. The last two are apostrophes that open a contraction of one or two letters.
@@ -244,7 +245,7 @@ def with_token_counts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = counter(vocabulary_path)
-        for batch in batches:
+        for batch in small(batches):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             counts = np.concatenate([np.empty(0, np.int64), *map(tokens.count, batches_of(texts))])
             sizes = np.array([len(t.encode()) for t in texts], dtype=np.int64)

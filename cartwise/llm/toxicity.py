@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.code_path import send_package
+from cartwise.llm.record_batches import small
 
 GRAMS = (3, 4, 5, 6)
 TABLE_BITS = 18
@@ -134,7 +135,7 @@ def with_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", t
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             scores = [shared.value.score(t or b"") for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["id", "score"])
 

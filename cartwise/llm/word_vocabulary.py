@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _END = "\0"
 #: Distinct chunks remembered by a worker, about 250 bytes each; a full memory starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 
 def default_vocabulary() -> str:
