@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.llm.scratch import Scratch
+
 REST = "(rest)"
 
 #: Topic: strings that tell it. The first that fits counts, and a text without any is prose.
@@ -84,7 +86,7 @@ def fit_mix(
     meets the targets exactly, but lets one rare combination thin out the rest.
     """
     names = list(properties)
-    masses = docs.select(*(F.coalesce(c.cast("string"), F.lit(REST)).alias(n) for n, c in properties.items()), tokens.cast("double").alias("tokens"))
+    masses = Scratch(docs.sparkSession, "mixing").keep(docs.select(*(F.coalesce(c.cast("string"), F.lit(REST)).alias(n) for n, c in properties.items()), tokens.cast("double").alias("tokens")))
     total = masses.agg(F.sum("tokens")).first()[0] or 0.0
     if not total:
         return Mix({n: {} for n in names}, 1.0)

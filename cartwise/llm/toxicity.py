@@ -20,6 +20,7 @@ from cartwise.llm.record_batches import small
 
 GRAMS = (3, 4, 5, 6)
 TABLE_BITS = 18
+MIN_TEXTS = 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,16 +69,23 @@ def pieces(text: bytes, size: int = 1_000_000) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def train(texts: list[bytes], labels: np.ndarray, dims: int = 4, epochs: int = 8, seed: int = 7) -> ToxicityModel:
+def train(texts: list[bytes], labels: np.ndarray, dims: int = 4, seed: int = 7) -> ToxicityModel:
     """Vectors and softmax learned jointly by Adagrad; the rarer class weighs up to three times as much.
 
     With two classes only the difference of the softmax rows matters, so one
     row is kept. Averages are stretched by a constant, since a few words decide.
+    Small samples are gone through more often, and n-grams of fewer than
+    ``MIN_TEXTS`` texts keep no weight, since they would only tell those apart.
     """
+    epochs = int(np.clip(64_000 // max(len(texts), 1), 16, 60))
     stretch, rate = 100.0, 0.1
     rng = np.random.default_rng(seed)
     found = [np.unique(gram_buckets(t), return_counts=True) for t in texts]
-    bags = [(rows.astype(np.int32), (n * (stretch / max(n.sum(), 1))).astype(np.float32)) for rows, n in found]
+    texts_with = np.bincount(np.concatenate([np.empty(0, np.int64), *(rows for rows, _ in found)]), minlength=1 << TABLE_BITS)
+    bags = []
+    for rows, n in found:
+        common = texts_with[rows] >= MIN_TEXTS
+        bags.append((rows[common].astype(np.int32), (n[common] * (stretch / max(n.sum(), 1))).astype(np.float32)))
     weight = np.where(labels == 1, np.clip((labels == 0).sum() / max((labels == 1).sum(), 1), 1, 3), 1)
     vectors = rng.normal(0, 0.05, (1 << TABLE_BITS, dims)).astype(np.float32)
     softmax = rng.normal(0, 0.3, dims).astype(np.float32)
@@ -99,7 +107,8 @@ def train(texts: list[bytes], labels: np.ndarray, dims: int = 4, epochs: int = 8
             seen_softmax += step**2
             softmax -= rate * step / np.sqrt(seen_softmax)
             bias -= 0.3 * float(error.sum())
-    return ToxicityModel((vectors @ softmax * stretch).astype(np.float32), float(bias))
+    weights = np.where(texts_with >= MIN_TEXTS, vectors @ softmax * stretch, 0)
+    return ToxicityModel(weights.astype(np.float32), float(bias))
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
