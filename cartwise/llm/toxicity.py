@@ -70,7 +70,10 @@ def pieces(text: bytes, size: int = 1_000_000) -> Iterator[tuple[int, int]]:
 
 
 def train(texts: list[bytes], labels: np.ndarray, dims: int = 4, seed: int = 7) -> ToxicityModel:
-    """Vectors and softmax learned jointly by Adagrad; the rarer class weighs up to three times as much.
+    """Vectors and softmax learned jointly; the rarer class weighs up to three times as much.
+
+    Steps shrink as gradients add up. All vectors share one such sum: with one
+    for each row, chance n-grams would grow as fast as those that decide.
 
     With two classes only the difference of the softmax rows matters, so one
     row is kept. Averages are stretched by a constant, since a few words decide.
@@ -89,7 +92,7 @@ def train(texts: list[bytes], labels: np.ndarray, dims: int = 4, seed: int = 7)
     weight = np.where(labels == 1, np.clip((labels == 0).sum() / max((labels == 1).sum(), 1), 1, 3), 1)
     vectors = rng.normal(0, 0.05, (1 << TABLE_BITS, dims)).astype(np.float32)
     softmax = rng.normal(0, 0.3, dims).astype(np.float32)
-    seen_vectors, seen_softmax, bias = np.full(len(vectors), 1e-6, np.float32), np.full(dims, 1e-6, np.float32), 0.0
+    seen_vectors, seen_softmax, bias = 1e-6, np.full(dims, 1e-6, np.float32), 0.0
     order = np.array([i for i, (rows, _) in enumerate(bags) if len(rows)], dtype=np.int64)
     for _ in range(epochs if len(order) else 0):
         for batch in np.array_split(rng.permutation(order), -(-len(order) // 32)):
@@ -101,8 +104,8 @@ def train(texts: list[bytes], labels: np.ndarray, dims: int = 4, seed: int = 7)
             pull = np.bincount(rows, weights=shares * np.repeat(error, sizes), minlength=len(vectors)).astype(np.float32)
             touched = np.flatnonzero(pull)
             step = pull[touched, None] * softmax
-            seen_vectors[touched] += (step**2).mean(axis=1)
-            vectors[touched] -= rate * step / np.sqrt(seen_vectors[touched])[:, None]
+            seen_vectors += float((step**2).sum())
+            vectors[touched] -= step / np.sqrt(seen_vectors)
             step = averages.T @ error
             seen_softmax += step**2
             softmax -= rate * step / np.sqrt(seen_softmax)
