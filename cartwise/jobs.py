@@ -24,10 +24,13 @@ from cartwise.plans import baskets, matrix_a, matrix_b
 from cartwise.session import job_folder
 from cartwise.sources import ingest
 from cartwise.sources.sinks import stored_or_build, write_basket_file, write_parquet
-from cartwise.sources.tables import delivery_files, load_raw, load_shop, read_delivery
+from cartwise.sources.tables import delivery_files, input_identity, load_raw, load_shop, read_delivery
 from cartwise.sources.upsert import OrderStore, UserProductStatsStore
 from cartwise.streaming import streams
 
+#: Part of the key of stored tables; raise it when their columns or rules change.
+LAYOUT = 1
+
 
 def _data(spark: SparkSession, source_dir: str):
     return load_shop(spark, source_dir)
@@ -244,19 +247,19 @@ def order_line_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_feature_matrix_a_train(spark: SparkSession, source_dir: str, margin: float = 2.1) -> DataFrame:
     """Labelled variant A rows of train users, written for the model phase."""
-    path = job_folder(spark, "feature_matrix_a", source_dir, "train", margin)
+    path = job_folder(spark, "feature_matrix_a", input_identity(spark, source_dir), LAYOUT, "train", margin)
     return write_parquet(matrix_a.feature_matrix_a(_data(spark, source_dir), "train", margin), path)
 
 
 def build_feature_matrix_a_test(spark: SparkSession, source_dir: str, margin: float = 2.1) -> DataFrame:
     """Unlabelled variant A rows of test users, written for scoring."""
-    path = job_folder(spark, "feature_matrix_a", source_dir, "test", margin)
+    path = job_folder(spark, "feature_matrix_a", input_identity(spark, source_dir), LAYOUT, "test", margin)
     return write_parquet(matrix_a.feature_matrix_a(_data(spark, source_dir), "test", margin), path)
 
 
 def build_feature_matrix_b(spark: SparkSession, source_dir: str, margin: float = 2.1) -> DataFrame:
     """Variant B matrix of all pairs with the raw label, written for the model phase."""
-    path = job_folder(spark, "feature_matrix_b", source_dir, margin)
+    path = job_folder(spark, "feature_matrix_b", input_identity(spark, source_dir), LAYOUT, margin)
     return write_parquet(matrix_b.feature_matrix_b(_data(spark, source_dir), margin), path)
 
 
@@ -301,17 +304,17 @@ def threshold_sweep_f1(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stored_matrix_a(spark: SparkSession, source_dir: str, split: str, margin: float = 2.1) -> DataFrame:
-    path = job_folder(spark, "feature_matrix_a", source_dir, split, margin)
+    path = job_folder(spark, "feature_matrix_a", input_identity(spark, source_dir), LAYOUT, split, margin)
     return stored_or_build(spark, path, lambda: matrix_a.feature_matrix_a(_data(spark, source_dir), split, margin))
 
 
 def _stored_matrix_b(spark: SparkSession, source_dir: str, margin: float = 2.1) -> DataFrame:
-    path = job_folder(spark, "feature_matrix_b", source_dir, margin)
+    path = job_folder(spark, "feature_matrix_b", input_identity(spark, source_dir), LAYOUT, margin)
     return stored_or_build(spark, path, lambda: matrix_b.feature_matrix_b(_data(spark, source_dir), margin))
 
 
 def _stored_sample_b(spark: SparkSession, source_dir: str, fraction: float, seed: int) -> DataFrame:
-    path = job_folder(spark, "train_sample_b", source_dir, fraction, seed)
+    path = job_folder(spark, "train_sample_b", input_identity(spark, source_dir), LAYOUT, fraction, seed)
     matrix = _stored_matrix_b(spark, source_dir)
     return stored_or_build(spark, path, lambda: matrix_b.train_sample(matrix, fraction, seed))
 
@@ -322,7 +325,7 @@ def forest_department_scores(
     """Per-department forests on the stored A tables; scored sets written per department."""
     train = _stored_matrix_a(spark, source_dir, "train")
     test = _stored_matrix_a(spark, source_dir, "test")
-    out = job_folder(spark, "forest_department_scores", source_dir, num_trees, max_depth, threshold, seed)
+    out = job_folder(spark, "forest_department_scores", input_identity(spark, source_dir), LAYOUT, num_trees, max_depth, threshold, seed)
     return forest.forest_department_scores(spark, train, test, out, num_trees, max_depth, threshold, seed)
 
 
@@ -365,11 +368,12 @@ def _boosted_b(spark: SparkSession, source_dir: str, fraction: float = 0.2, seed
     from cartwise.sources.sinks import is_complete
 
     sample = _stored_sample_b(spark, source_dir, fraction, seed)
-    path = job_folder(spark, "boosted_model_b", source_dir, fraction, seed, sorted(boosted.B_SETTINGS.items()))
-    if is_complete(spark, f"{path}/metadata"):
-        return PipelineModel.load(path), sample
+    path = job_folder(spark, "boosted_model_b", input_identity(spark, source_dir), LAYOUT, fraction, seed, sorted(boosted.B_SETTINGS.items()))
+    if is_complete(spark, f"{path}/saved"):
+        return PipelineModel.load(f"{path}/model"), sample
     model = boosted.fit_boosted(sample, matrix_b.FEATURES_B, [], "reordered", boosted.B_SETTINGS, seed)
-    model.write().overwrite().save(path)
+    model.write().overwrite().save(f"{path}/model")
+    spark.range(1).write.mode("overwrite").parquet(f"{path}/saved")  # the model is whole from here on
     return model, sample
 
 
@@ -443,8 +447,8 @@ def ingest_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge each delivered file of the order table into the stored order table."""
     store = OrderStore(spark, job_folder(spark, "upsert_orders", source_dir))
-    for path in delivery_files(spark, source_dir, "shop_orders"):
-        store.merge(read_delivery(spark, path, "shop_orders"), path.rsplit("/", 1)[1])
+    for path, batch_id in delivery_files(spark, source_dir, "shop_orders"):
+        store.merge(read_delivery(spark, path, "shop_orders"), batch_id)
     return store.clean()
 
 
@@ -452,8 +456,8 @@ def upsert_user_product_stats(spark: SparkSession, source_dir: str) -> DataFrame
     """Merge each delivered file of prior lines into the stored pair statistics."""
     store = UserProductStatsStore(spark, job_folder(spark, "upsert_user_product_stats", source_dir))
     orders = _data(spark, source_dir).orders
-    for path in delivery_files(spark, source_dir, "prior_lines"):
-        store.merge(read_delivery(spark, path, "prior_lines"), orders, path.rsplit("/", 1)[1])
+    for path, batch_id in delivery_files(spark, source_dir, "prior_lines"):
+        store.merge(read_delivery(spark, path, "prior_lines"), orders, batch_id)
     return store.table()
 
 

@@ -25,7 +25,7 @@ def approx_distinct_products_per_user(data: ShopData, rsd: float = 0.02) -> Data
     )
 
 
-def approx_buyers_by_aisle(data: ShopData, rsd: float = 0.01) -> DataFrame:
+def approx_buyers_by_aisle(data: ShopData, rsd: float = 0.004) -> DataFrame:
     """Estimated distinct buyers per aisle."""
     return (
         data.prior_lines.join(data.orders.select("order_id", "user_id"), "order_id")

@@ -39,14 +39,16 @@ def local_session(
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` or set as the checkpoint folder.
 
-    Raises when the setting is missing: writing to a local temporary folder
-    would silently break on a cluster.
+    It is the folder as it was named, without the part that Spark adds for
+    each application, so that a later application finds what this one wrote.
+    Raises when there is none: writing to a local temporary folder would
+    silently break on a cluster.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and (own := spark.sparkContext.getCheckpointDir()):
+        folder = own.rstrip("/").rsplit("/", 1)[0]
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that persist tables need a shared folder"

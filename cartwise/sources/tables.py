@@ -12,6 +12,7 @@ following join to the orders share one shuffle.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,24 +158,38 @@ def load_shop(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Sho
     return clean(load_raw(spark, source_dir, fmt))
 
 
-def delivery_files(spark: SparkSession, source_dir: str, name: str) -> list[str]:
-    """The Parquet files of table ``name``, in name order; each file is one delivery.
+def _files(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """``(path, identity)`` of the files of a table in path order, those in subfolders included.
 
-    A table stored as a single ``<name>.parquet`` file is one delivery. Only
+    The identity changes with a file's path, size or time of change. Only
     file names pass through the driver, never rows.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
-    fs = root.getFileSystem(conf)
-    if not fs.getFileStatus(root).isDirectory():
-        return [str(root)]
-    files = [
-        s.getPath()
-        for s in fs.listStatus(root)
-        if s.isFile() and s.getPath().getName().endswith(".parquet")
-    ]
-    return [str(p) for p in sorted(files, key=lambda p: p.getName())]
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found, files = [], fs.listFiles(root, True)
+    while files.hasNext():
+        status = files.next()
+        own = status.getPath().toString()
+        if not own.rsplit("/", 1)[1].startswith(("_", ".")):
+            stamp = f"{own}|{status.getLen()}|{status.getModificationTime()}"
+            found.append((own, hashlib.sha1(stamp.encode()).hexdigest()[:16]))
+    return sorted(found)
+
+
+def delivery_files(spark: SparkSession, source_dir: str, name: str) -> list[tuple[str, str]]:
+    """Path and batch id of each Parquet file of table ``name``; each file is one delivery.
+
+    A file that was replaced under the same name is a new delivery.
+    """
+    return [f for f in _files(spark, table_path(source_dir, name)) if f[0].endswith(".parquet")]
+
+
+def input_identity(spark: SparkSession, source_dir: str) -> str:
+    """Changes whenever a file of the shop tables does; the key of tables and models derived from them."""
+    stamps = [stamp for name in SCHEMAS for _, stamp in _files(spark, table_path(source_dir, name))]
+    return hashlib.sha1("|".join(stamps).encode()).hexdigest()
 
 
 def read_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
