@@ -15,12 +15,13 @@ from cartwise.operators import (
     denormalise,
     features_a,
     features_b,
+    loyalty,
     quality,
     reports,
     sketches,
 )
 from cartwise.models import boosted, forest, neighbours
-from cartwise.plans import baskets, matrix_a, matrix_b
+from cartwise.plans import baskets, expected_f1, matrix_a, matrix_b
 from cartwise.session import job_folder
 from cartwise.sources import ingest
 from cartwise.sources.sinks import stored_or_build, write_basket_file, write_parquet
@@ -123,6 +124,21 @@ def user_order_span(spark: SparkSession, source_dir: str) -> DataFrame:
     return features_b.user_order_span(_data(spark, source_dir))
 
 
+# -- loyalty ------------------------------------------------------------------
+
+
+def user_product_reorder_streak(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loyalty.user_product_reorder_streak(_data(spark, source_dir))
+
+
+def days_to_next_purchase_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loyalty.days_to_next_purchase_estimate(_data(spark, source_dir))
+
+
+def product_substitution_pairs(spark: SparkSession, source_dir: str, min_switches: int = 20) -> DataFrame:
+    return loyalty.product_substitution_pairs(_data(spark, source_dir), min_switches)
+
+
 # -- denormalised tables ------------------------------------------------------
 
 
@@ -292,6 +308,14 @@ def basket_text_anti_from_rate(spark: SparkSession, source_dir: str, threshold:
     return write_basket_file(baskets.baskets_from_scores(scored, "up_order_rate", threshold), path)
 
 
+def expected_f1_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Baskets of test orders with the best expected F1; the basket file is written as CSV."""
+    folder = job_folder(spark, "expected_f1_baskets", input_identity(spark, source_dir), LAYOUT)
+    rows = write_parquet(expected_f1.expected_f1_baskets(_data(spark, source_dir)), f"{folder}/rows")
+    write_basket_file(rows, f"{folder}/baskets")
+    return rows
+
+
 def basket_f1_evaluation(spark: SparkSession, source_dir: str, threshold: float = 0.3) -> DataFrame:
     return baskets.basket_f1_evaluation(_data(spark, source_dir), threshold)
 

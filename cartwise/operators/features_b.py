@@ -130,28 +130,33 @@ def user_stats(data: ShopData) -> DataFrame:
     )
 
 
-def gap_mean_with_single(data: ShopData) -> DataFrame:
-    """Rounded mean repurchase gap per pair; single purchases estimated from the span."""
-    gaps = purchase_gaps(data, "b")
-    per_pair = gaps.groupBy(*PAIR).agg(
+def pair_gaps(data: ShopData) -> DataFrame:
+    """Per pair: purchases ``n``, mean gap, running days at the last purchase, and the user's span."""
+    return purchase_gaps(data, "b").groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("gap").alias("mean_gap"),
         F.max("days_since_prior_order").alias("d_x"),
         F.max("max_period").alias("max_period"),
+        F.max_by("cumsum_days", F.struct("order_number", "order_id")).alias("last_days"),
     )
+
+
+def expected_gap() -> F.Column:
+    """Rounded mean gap of a ``pair_gaps`` row; a single purchase is judged by the span up to day ``d_y``."""
+    single = (F.col("max_period") - F.col("d_x") + F.col("d_y")) * 2
+    return F.when(F.col("n") >= 2, round_half_even_double("mean_gap")).otherwise(single)
+
+
+def gap_mean_with_single(data: ShopData) -> DataFrame:
+    """Rounded mean repurchase gap per pair; single purchases estimated from the span."""
     final = final_order_per_user(data).select(
         "user_id", F.col("time_since_last_order").alias("d_y"), F.lit(True).alias("has_final")
     )
-    single = (F.col("max_period") - F.col("d_x") + F.col("d_y")) * 2
     return (
-        per_pair.join(final, "user_id", "left")
+        pair_gaps(data)
+        .join(final, "user_id", "left")
         .filter((F.col("n") >= 2) | F.col("has_final").isNotNull())
-        .select(
-            *PAIR,
-            F.when(F.col("n") >= 2, round_half_even_double("mean_gap"))
-            .otherwise(single)
-            .alias("avg_prod_gap"),
-        )
+        .select(*PAIR, expected_gap().alias("avg_prod_gap"))
     )
 
 
