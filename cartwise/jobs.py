@@ -23,7 +23,7 @@ from cartwise.operators import (
 from cartwise.models import boosted, forest, neighbours
 from cartwise.plans import baskets, expected_f1, matrix_a, matrix_b
 from cartwise.session import job_folder
-from cartwise.sources import ingest
+from cartwise.sources import csv_files, ingest
 from cartwise.sources.sinks import stored_or_build, write_basket_file, write_parquet
 from cartwise.sources.tables import delivery_files, input_identity, load_raw, load_shop, read_delivery
 from cartwise.sources.upsert import OrderStore, UserProductStatsStore
@@ -288,7 +288,7 @@ def test_split_b(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def train_sample(spark: SparkSession, source_dir: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    return matrix_b.train_sample(matrix_b.feature_matrix_b(_data(spark, source_dir)), fraction, seed)
+    return _stored_sample_b(spark, source_dir, fraction, seed)
 
 
 # -- basket files and their evaluation ----------------------------------------
@@ -468,6 +468,16 @@ def ingest_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.ingest_order_lines(raw.prior_lines, raw.train_lines, raw.orders, folder)
 
 
+def ingest_csv_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line table of six tables delivered as ``<name>.csv``; malformed rows are stored apart.
+
+    The stored tables form a source folder for every other job.
+    """
+    out = job_folder(spark, "ingest_csv_delivery", source_dir)
+    csv_files.store_csv_tables(spark, source_dir, f"{out}/tables")
+    return write_parquet(denormalise.denormalised_lines(_data(spark, f"{out}/tables")), f"{out}/lines")
+
+
 def upsert_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge each delivered file of the order table into the stored order table."""
     store = OrderStore(spark, job_folder(spark, "upsert_orders", source_dir))

@@ -1,7 +1,7 @@
 """Fixed schemas and loaders for the shop tables.
 
-Tables are read with a declared schema (never inferred), from Parquet by
-default or from CSV files with a header. ``load_shop`` returns the cleaned
+Tables are read from Parquet with a declared schema (never inferred);
+``csv_files`` brings CSV deliveries into this form. ``load_shop`` returns the cleaned
 view every feature job starts from: exact repeated rows count once.
 
 Repeated rows are removed on the key that identifies a copy (``order_id``
@@ -77,21 +77,9 @@ def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one table with its fixed schema, as delivered (copies included)."""
-    schema = SCHEMAS[name]
-    path = table_path(source_dir, name, fmt)
-    if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    if fmt == "csv":
-        return (
-            spark.read.schema(schema)
-            .option("header", "true")
-            .option("nullValue", "NA")
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
-    raise ValueError(f"unsupported format {fmt!r}")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
@@ -131,14 +119,14 @@ class RawShopData:
     departments: DataFrame
 
 
-def load_raw(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> RawShopData:
+def load_raw(spark: SparkSession, source_dir: str) -> RawShopData:
     return RawShopData(
-        orders=read_table(spark, source_dir, "shop_orders", fmt),
-        prior_lines=read_table(spark, source_dir, "prior_lines", fmt),
-        train_lines=read_table(spark, source_dir, "train_lines", fmt),
-        products=read_table(spark, source_dir, "products", fmt),
-        aisles=read_table(spark, source_dir, "aisles", fmt),
-        departments=read_table(spark, source_dir, "departments", fmt),
+        orders=read_table(spark, source_dir, "shop_orders"),
+        prior_lines=read_table(spark, source_dir, "prior_lines"),
+        train_lines=read_table(spark, source_dir, "train_lines"),
+        products=read_table(spark, source_dir, "products"),
+        aisles=read_table(spark, source_dir, "aisles"),
+        departments=read_table(spark, source_dir, "departments"),
     )
 
 
@@ -153,9 +141,9 @@ def clean(raw: RawShopData) -> ShopData:
     )
 
 
-def load_shop(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> ShopData:
+def load_shop(spark: SparkSession, source_dir: str) -> ShopData:
     """Load and clean the shop tables found in ``source_dir``."""
-    return clean(load_raw(spark, source_dir, fmt))
+    return clean(load_raw(spark, source_dir))
 
 
 def _files(spark: SparkSession, path: str) -> list[tuple[str, str]]:
