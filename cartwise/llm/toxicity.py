@@ -1,8 +1,10 @@
 """Toxicity of texts from the character n-grams of their words.
 
-A word's n-grams point into a table of vectors; the average over a text goes
-into a softmax over two classes. Vectors and softmax are learned together, so
-a misspelt or newly built word is known by the n-grams it shares with others.
+A word's n-grams point into a table of vectors; their average over a text goes
+into a softmax over two classes. N-grams found in few texts count more in the
+average, so that a few words still show in a long text. Vectors and softmax are
+learned together, so a misspelt or newly built word is known by the n-grams it
+shares with others.
 """
 
 from __future__ import annotations
@@ -43,19 +45,24 @@ def gram_buckets(text: bytes) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """The learned softmax folded into the vectors: one number per table row, and a bias."""
+    """The learned softmax folded into the vectors: two numbers per table row, and a bias.
+
+    ``weights`` are summed over a text and divided by the sum of ``rarity``,
+    which is 0 for n-grams that training did not keep.
+    """
 
     weights: np.ndarray
+    rarity: np.ndarray
     bias: float
 
     def score(self, text: bytes) -> float:
-        total, n = 0.0, 0
+        total, norm = 0.0, 0.0
         # n-grams never reach over white space, so a long text can be read piece by piece
         for start, stop in pieces(text):
             rows = gram_buckets(text[start:stop])
             total += float(self.weights[rows].sum(dtype=np.float64))
-            n += len(rows)
-        logit = total / max(n, 1) + self.bias
+            norm += float(self.rarity[rows].sum(dtype=np.float64))
+        logit = total / max(norm, 1e-9) + self.bias
         return float(1 / (1 + np.exp(-np.clip(logit, -60, 60))))
 
 
@@ -78,17 +85,19 @@ def train(texts: list[bytes], labels: np.ndarray, dims: int = 4, seed: int = 7)
     With two classes only the difference of the softmax rows matters, so one
     row is kept. Averages are stretched by a constant, since a few words decide.
     Small samples are gone through more often, and n-grams of fewer than
-    ``MIN_TEXTS`` texts keep no weight, since they would only tell those apart.
+    ``MIN_TEXTS`` texts are left out, since they would only tell those apart.
     """
     epochs = int(np.clip(64_000 // max(len(texts), 1), 16, 60))
     stretch, rate = 100.0, 0.1
     rng = np.random.default_rng(seed)
     found = [np.unique(gram_buckets(t), return_counts=True) for t in texts]
     texts_with = np.bincount(np.concatenate([np.empty(0, np.int64), *(rows for rows, _ in found)]), minlength=1 << TABLE_BITS)
+    rarity = np.where(texts_with >= MIN_TEXTS, np.log(max(len(texts), 1) / np.maximum(texts_with, 1)), 0).astype(np.float32)
     bags = []
     for rows, n in found:
-        common = texts_with[rows] >= MIN_TEXTS
-        bags.append((rows[common].astype(np.int32), (n[common] * (stretch / max(n.sum(), 1))).astype(np.float32)))
+        known = rarity[rows] > 0
+        rows, n = rows[known], n[known] * rarity[rows[known]]
+        bags.append((rows.astype(np.int32), (n * (stretch / max(n.sum(), 1e-9))).astype(np.float32)))
     weight = np.where(labels == 1, np.clip((labels == 0).sum() / max((labels == 1).sum(), 1), 1, 3), 1)
     vectors = rng.normal(0, 0.05, (1 << TABLE_BITS, dims)).astype(np.float32)
     softmax = rng.normal(0, 0.3, dims).astype(np.float32)
@@ -110,8 +119,7 @@ def train(texts: list[bytes], labels: np.ndarray, dims: int = 4, seed: int = 7)
             seen_softmax += step**2
             softmax -= rate * step / np.sqrt(seen_softmax)
             bias -= 0.3 * float(error.sum())
-    weights = np.where(texts_with >= MIN_TEXTS, vectors @ softmax * stretch, 0)
-    return ToxicityModel(weights.astype(np.float32), float(bias))
+    return ToxicityModel((vectors @ softmax * stretch * rarity).astype(np.float32), rarity, float(bias))
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
@@ -128,14 +136,15 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -
             texts += [t or b"" for t in batch.column(0).to_pylist()]
             labels += batch.column(1).to_pylist()
         model = train(texts, np.array(labels, dtype=np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.bias])], ["weights", "bias"])
+        tables = [pa.array([table.tobytes()]) for table in (model.weights, model.rarity)]
+        yield pa.RecordBatch.from_arrays([*tables, pa.array([model.bias])], ["weights", "rarity", "bias"])
 
     rows = labelled.where(F.col(label_col).isNotNull()).select(
         F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label")
     )
-    made = rows.coalesce(1).sortWithinPartitions(F.xxhash64("text"), "label").mapInArrow(run, "weights binary, bias double")
-    row = made.first()  # one table of weights, of a fixed size
-    return ToxicityModel(np.frombuffer(row["weights"], dtype=np.float32), row["bias"])
+    made = rows.coalesce(1).sortWithinPartitions(F.xxhash64("text"), "label").mapInArrow(run, "weights binary, rarity binary, bias double")
+    row = made.first()  # two tables of a fixed size
+    return ToxicityModel(*(np.frombuffer(row[k], dtype=np.float32) for k in ("weights", "rarity")), row["bias"])
 
 
 def with_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
