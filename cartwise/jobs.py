@@ -30,7 +30,7 @@ from cartwise.sources.upsert import OrderStore, UserProductStatsStore
 from cartwise.streaming import streams
 
 #: Part of the key of stored tables; raise it when their columns or rules change.
-LAYOUT = 1
+LAYOUT = 2
 
 
 def _data(spark: SparkSession, source_dir: str):
@@ -263,28 +263,25 @@ def order_line_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_feature_matrix_a_train(spark: SparkSession, source_dir: str, margin: float = 2.1) -> DataFrame:
     """Labelled variant A rows of train users, written for the model phase."""
-    path = job_folder(spark, "feature_matrix_a", input_identity(spark, source_dir), LAYOUT, "train", margin)
-    return write_parquet(matrix_a.feature_matrix_a(_data(spark, source_dir), "train", margin), path)
+    return _stored_matrix_a(spark, source_dir, "train", margin)
 
 
 def build_feature_matrix_a_test(spark: SparkSession, source_dir: str, margin: float = 2.1) -> DataFrame:
     """Unlabelled variant A rows of test users, written for scoring."""
-    path = job_folder(spark, "feature_matrix_a", input_identity(spark, source_dir), LAYOUT, "test", margin)
-    return write_parquet(matrix_a.feature_matrix_a(_data(spark, source_dir), "test", margin), path)
+    return _stored_matrix_a(spark, source_dir, "test", margin)
 
 
 def build_feature_matrix_b(spark: SparkSession, source_dir: str, margin: float = 2.1) -> DataFrame:
     """Variant B matrix of all pairs with the raw label, written for the model phase."""
-    path = job_folder(spark, "feature_matrix_b", input_identity(spark, source_dir), LAYOUT, margin)
-    return write_parquet(matrix_b.feature_matrix_b(_data(spark, source_dir), margin), path)
+    return _stored_matrix_b(spark, source_dir, margin)
 
 
 def train_split_b(spark: SparkSession, source_dir: str) -> DataFrame:
-    return matrix_b.train_split_b(matrix_b.feature_matrix_b(_data(spark, source_dir)))
+    return matrix_b.train_split_b(_stored_matrix_b(spark, source_dir))
 
 
 def test_split_b(spark: SparkSession, source_dir: str) -> DataFrame:
-    return matrix_b.test_split_b(matrix_b.feature_matrix_b(_data(spark, source_dir)))
+    return matrix_b.test_split_b(_stored_matrix_b(spark, source_dir))
 
 
 def train_sample(spark: SparkSession, source_dir: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
@@ -304,7 +301,7 @@ def basket_text_from_probability(spark: SparkSession, source_dir: str, threshold
 def basket_text_anti_from_rate(spark: SparkSession, source_dir: str, threshold: float = 0.21) -> DataFrame:
     """Variant B basket file scored by the pair's order rate, written as CSV."""
     path = job_folder(spark, "basket_text_anti_from_rate", source_dir, threshold)
-    scored = matrix_b.test_split_b(matrix_b.feature_matrix_b(_data(spark, source_dir)))
+    scored = matrix_b.test_split_b(_stored_matrix_b(spark, source_dir))
     return write_basket_file(baskets.baskets_from_scores(scored, "up_order_rate", threshold), path)
 
 
@@ -333,8 +330,15 @@ def _stored_matrix_a(spark: SparkSession, source_dir: str, split: str, margin: f
 
 
 def _stored_matrix_b(spark: SparkSession, source_dir: str, margin: float = 2.1) -> DataFrame:
-    path = job_folder(spark, "feature_matrix_b", input_identity(spark, source_dir), LAYOUT, margin)
-    return stored_or_build(spark, path, lambda: matrix_b.feature_matrix_b(_data(spark, source_dir), margin))
+    identity = input_identity(spark, source_dir)
+
+    def build() -> DataFrame:
+        data = _data(spark, source_dir)
+        path = job_folder(spark, "pair_profile_b", identity, LAYOUT)
+        profile = stored_or_build(spark, path, lambda: features_b.pair_profile(data))
+        return matrix_b.feature_matrix_b(data, profile, margin)
+
+    return stored_or_build(spark, job_folder(spark, "feature_matrix_b", identity, LAYOUT, margin), build)
 
 
 def _stored_sample_b(spark: SparkSession, source_dir: str, fraction: float, seed: int) -> DataFrame:

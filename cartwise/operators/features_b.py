@@ -13,7 +13,7 @@ last position) come from one aggregation over the lines, shared by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.exprs import flag_above, round_half_even_double, safe_ratio, z_score
@@ -29,15 +29,52 @@ def order_lines(data: ShopData) -> DataFrame:
     return data.prior_lines.join(data.orders, "order_id")
 
 
-def pair_aggregates(lines: DataFrame) -> DataFrame:
-    """All per-pair statistics of ``lines`` in one aggregation."""
-    return lines.groupBy(*PAIR).agg(
+def pair_statistics() -> list[Column]:
+    """Aggregates over the lines of a pair: counts, order span and cart positions."""
+    return [
         F.count(F.lit(1)).alias("up_orders"),
         F.min("order_number").alias("up_first_order"),
         F.max("order_number").alias("up_last_order"),
         F.avg("add_to_cart_order").alias("up_average_cart_position"),
         F.stddev_samp("add_to_cart_order").alias("sd_cart_order"),
         F.max_by("add_to_cart_order", F.struct("order_number", "order_id")).alias("last_cart_order"),
+    ]
+
+
+def pair_aggregates(lines: DataFrame) -> DataFrame:
+    """All per-pair statistics of ``lines`` in one aggregation."""
+    return lines.groupBy(*PAIR).agg(*pair_statistics())
+
+
+def pair_profile(data: ShopData) -> DataFrame:
+    """Everything variant B derives from the prior lines, one row per pair, in one pass.
+
+    The gap window and the aggregation share their partitioning. Product and
+    user totals are sums over these rows (``product_totals``, ``user_totals``).
+    """
+    return purchase_gaps(data, "b").groupBy(*PAIR).agg(
+        *pair_statistics(),
+        *gap_statistics(),
+        F.sum("reordered").alias("reorders"),
+        F.count_if(F.col("reordered") == 1).alias("lines_reordered"),
+        F.count_if(F.col("order_number") > 1).alias("lines_after_first_order"),
+    )
+
+
+def product_totals(profile: DataFrame) -> DataFrame:
+    """``product_stats`` from the rows of ``pair_profile``."""
+    return profile.groupBy("product_id").agg(
+        F.sum("up_orders").alias("prod_orders"),
+        safe_ratio(F.sum("reorders"), F.sum("up_orders")).alias("prod_reorder_ratio"),
+    )
+
+
+def user_totals(profile: DataFrame) -> DataFrame:
+    """The line totals of ``user_stats`` from the rows of ``pair_profile``."""
+    return profile.groupBy("user_id").agg(
+        F.sum("up_orders").alias("user_total_products"),
+        safe_ratio(F.sum("lines_reordered"), F.sum("lines_after_first_order")).alias("user_reorder_ratio"),
+        F.count(F.lit(1)).alias("user_distinct_products"),
     )
 
 
@@ -92,21 +129,25 @@ def final_order_per_user(data: ShopData) -> DataFrame:
     )
 
 
-def user_stats(data: ShopData) -> DataFrame:
-    """Order count, span, mean gap, product totals, reorder ratio and next order per user."""
+def user_stats(data: ShopData, by_lines: DataFrame | None = None) -> DataFrame:
+    """Order count, span, mean gap, product totals, reorder ratio and next order per user.
+
+    ``by_lines`` are the users' line totals where they are known already.
+    """
     prior = data.orders.filter(F.col("eval_set") == "prior")
     by_orders = prior.groupBy("user_id").agg(
         F.max("order_number").alias("user_orders"),
         F.coalesce(F.sum("days_since_prior_order"), F.lit(0.0)).alias("user_period"),
         F.avg("days_since_prior_order").alias("user_mean_days_since_prior"),
     )
-    by_lines = order_lines(data).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("user_total_products"),
-        safe_ratio(F.count_if(F.col("reordered") == 1), F.count_if(F.col("order_number") > 1)).alias(
-            "user_reorder_ratio"
-        ),
-        F.count_distinct("product_id").alias("user_distinct_products"),
-    )
+    if by_lines is None:
+        by_lines = order_lines(data).groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("user_total_products"),
+            safe_ratio(F.count_if(F.col("reordered") == 1), F.count_if(F.col("order_number") > 1)).alias(
+                "user_reorder_ratio"
+            ),
+            F.count_distinct("product_id").alias("user_distinct_products"),
+        )
     nxt = data.orders.filter(F.col("eval_set") != "prior").select(
         "user_id", "order_id", "eval_set", F.col("days_since_prior_order").alias("time_since_last_order")
     )
@@ -130,15 +171,20 @@ def user_stats(data: ShopData) -> DataFrame:
     )
 
 
-def pair_gaps(data: ShopData) -> DataFrame:
-    """Per pair: purchases ``n``, mean gap, running days at the last purchase, and the user's span."""
-    return purchase_gaps(data, "b").groupBy(*PAIR).agg(
+def gap_statistics() -> list[Column]:
+    """Aggregates over a pair's purchases with their gaps, as ``expected_gap`` needs them."""
+    return [
         F.count(F.lit(1)).alias("n"),
         F.avg("gap").alias("mean_gap"),
         F.max("days_since_prior_order").alias("d_x"),
         F.max("max_period").alias("max_period"),
-        F.max_by("cumsum_days", F.struct("order_number", "order_id")).alias("last_days"),
-    )
+    ]
+
+
+def pair_gaps(data: ShopData) -> DataFrame:
+    """Per pair: purchases ``n``, mean gap, running days at the last purchase, and the user's span."""
+    last_days = F.max_by("cumsum_days", F.struct("order_number", "order_id")).alias("last_days")
+    return purchase_gaps(data, "b").groupBy(*PAIR).agg(*gap_statistics(), last_days)
 
 
 def expected_gap() -> F.Column:
@@ -147,19 +193,23 @@ def expected_gap() -> F.Column:
     return F.when(F.col("n") >= 2, round_half_even_double("mean_gap")).otherwise(single)
 
 
-def gap_mean_with_single(data: ShopData) -> DataFrame:
-    """Rounded mean repurchase gap per pair; single purchases estimated from the span."""
+def with_expected_gap(data: ShopData, pairs: DataFrame) -> DataFrame:
+    """``pairs`` with ``avg_prod_gap``; single purchases of users without a final order drop out."""
     final = final_order_per_user(data).select(
         "user_id", F.col("time_since_last_order").alias("d_y"), F.lit(True).alias("has_final")
     )
     return (
-        pair_gaps(data)
-        .join(final, "user_id", "left")
+        pairs.join(final, "user_id", "left")
         .filter((F.col("n") >= 2) | F.col("has_final").isNotNull())
-        .select(*PAIR, expected_gap().alias("avg_prod_gap"))
+        .withColumn("avg_prod_gap", expected_gap())
     )
 
 
+def gap_mean_with_single(data: ShopData) -> DataFrame:
+    """Rounded mean repurchase gap per pair; single purchases estimated from the span."""
+    return with_expected_gap(data, pair_gaps(data)).select(*PAIR, "avg_prod_gap")
+
+
 def user_max_period(data: ShopData, variant: str) -> DataFrame:
     return (
         order_calendar(data, variant)

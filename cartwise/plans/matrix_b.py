@@ -1,10 +1,9 @@
 """Feature matrix of variant B and its train, test and sample splits.
 
-Pair counts, order span, cart statistics and the cart flag come from one
-aggregation (``pair_aggregates``); the mean gap has its own window pass
-with the same ``(user_id, product_id)`` partitioning, so the two pair
-tables join without another shuffle. Product and user tables are joined
-by key; the product table is small enough for the planner to broadcast.
+The matrix is built from the pair profile (``features_b.pair_profile``), the
+only step that reads the prior lines. Product and user totals are summed up
+from the profile's rows, which are far fewer than the lines, and joined back
+by key; store the profile first, so that these three uses read a table.
 """
 
 from __future__ import annotations
@@ -17,11 +16,10 @@ from cartwise.functions.sampling import exact_fraction_sample
 from cartwise.operators.features_b import (
     DEFAULT_MARGIN,
     PAIR,
-    gap_mean_with_single,
-    order_lines,
-    pair_aggregates,
-    product_stats,
+    product_totals,
     user_stats,
+    user_totals,
+    with_expected_gap,
 )
 from cartwise.sources.tables import ShopData
 
@@ -55,17 +53,16 @@ def train_labels(data: ShopData) -> DataFrame:
     return data.train_lines.join(train_orders, "order_id").select(*PAIR, "reordered")
 
 
-def feature_matrix_b(data: ShopData, margin: float = DEFAULT_MARGIN) -> DataFrame:
+def feature_matrix_b(data: ShopData, profile: DataFrame, margin: float = DEFAULT_MARGIN) -> DataFrame:
     """All prior pairs of users with a final order: ids, eval_set, 19 features, raw label."""
-    pairs = pair_aggregates(order_lines(data))
+    pairs = with_expected_gap(data, profile).drop("d_y", "has_final")
     z = z_score(
         "last_cart_order", "up_average_cart_position", F.coalesce(F.col("sd_cart_order"), F.lit(0.0))
     )
     rows = (
         pairs.withColumn("cart_order_down", flag_above(z, margin))
-        .join(gap_mean_with_single(data), PAIR)
-        .join(product_stats(data), "product_id")
-        .join(user_stats(data), "user_id")
+        .join(product_totals(profile), "product_id")
+        .join(user_stats(data, user_totals(profile)), "user_id")
         .withColumn("up_order_rate", safe_ratio("up_orders", "user_orders"))
         .withColumn("up_orders_since_last_order", F.col("user_orders") - F.col("up_last_order"))
         .withColumn(
