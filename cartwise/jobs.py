@@ -384,7 +384,7 @@ def forest_feature_importance(
     return forest.forest_feature_importance(sample, matrix_b.FEATURES_B, num_trees)
 
 
-def forest_product_as_class(spark: SparkSession, source_dir: str, num_trees: int = 20, max_depth: int = 8) -> DataFrame:
+def forest_product_as_class(spark: SparkSession, source_dir: str, num_trees: int = 100, max_depth: int = 8) -> DataFrame:
     lines = denormalise.split_by_eval_set(_data(spark, source_dir), "prior")
     return forest.forest_product_as_class(lines, num_trees, max_depth)
 

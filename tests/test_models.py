@@ -94,3 +94,24 @@ def test_heavy_hitters_keep_every_frequent_product(spark, source):
     assert {p for p, c in exact.items() if c >= 0.01 * total} <= set(got)
     assert all(exact.get(p, 0) >= 0.009 * total for p in got)
     assert all(abs(est - exact.get(p, 0)) <= 0.001 * total for p, est in got.items())
+
+
+def test_predicted_products_lie_in_the_aisle_of_the_line(spark, source):
+    lines = jobs.split_by_eval_set(spark, source, "prior").filter("product_id is not null")
+    found = jobs.forest_product_as_class(spark, source, num_trees=5)
+    assert found.count() == lines.count()
+    aisles = {r.product_id: r.aisle_id for r in load_shop(spark, source).products.collect()}
+    pairs = found.groupBy("product_id", "predicted_product_id").agg(F.count("*").alias("n"), F.min("probability").alias("p"))
+    rows = pairs.collect()
+    assert all(aisles.get(r.product_id) == aisles.get(r.predicted_product_id) and 0 < r.p <= 1 for r in rows)
+    right = sum(r.n for r in rows if r.product_id == r.predicted_product_id)
+    assert right > 0.4 * sum(r.n for r in rows)
+
+
+def test_buyers_by_aisle_are_close(spark, data_root):
+    data = load_shop(spark, f"{data_root}/sf0.01")
+    lines = data.prior_lines.join(data.orders, "order_id").join(data.products, "product_id").filter("aisle_id is not null")
+    exact = {r.aisle_id: r.n for r in lines.groupBy("aisle_id").agg(F.countDistinct("user_id").alias("n")).collect()}
+    got = {r.aisle_id: r.buyers_est for r in jobs.approx_buyers_by_aisle(spark, f"{data_root}/sf0.01").collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[a] - n) <= (0.05 * n if n >= 1000 else 10) for a, n in exact.items())
