@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _END = "\0"
 #: Distinct chunks remembered by a worker, about 250 bytes each; a full memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 def default_vocabulary() -> str:
@@ -94,8 +94,6 @@ class WordVocabulary:
         ends = np.r_[0, np.flatnonzero(self._ends[ids]) + 1] * 4
         stops = ends[np.cumsum([0, *map(len, cut)])].tolist()
         raw = ids.tobytes()
-        if len(self._known) + len(chunks) > REMEMBERED:
-            self._known.clear()
         self._known.update((c, raw[a:b]) for c, a, b in zip(chunks, stops, stops[1:]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -105,9 +103,10 @@ class WordVocabulary:
             cut = [self.chunks(t) for t in texts[at : at + 64]]
             new = {c for chunks in cut if chunks for c in chunks if c not in self._known}
             if new:
+                if len(self._known) + len(new) > REMEMBERED:
+                    self._known.clear()
+                    new = {c for chunks in cut if chunks for c in chunks}
                 self._learn(new)
-                if len(self._known) == len(new):  # the memory was cleared
-                    self._learn({c for chunks in cut if chunks for c in chunks} - new)
             for text, chunks in zip(texts[at : at + 64], cut):
                 if chunks is None:
                     ids = self.library.encode(text, add_special_tokens=False).ids
