@@ -44,6 +44,10 @@ LEFT_OUT_WORDS = frozenset(
     "pagination popup promo related search share sidebar social sponsored subscribe toolbar widget".split()
 )
 MAIN = frozenset(("article", "main"))
+#: Elements whose class or id describes the whole page or article, such as "no-sidebar" or "comments-open".
+WHOLE = MAIN | {"html", "body"}
+#: All that a head can hold besides RAW; anything else ends it, as its end tag may be omitted.
+IN_HEAD = frozenset("base link meta".split())
 #: Text blocks of an article are its content even where other pages repeat them.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre dt dd td th figcaption".split())
 
@@ -72,6 +76,8 @@ class _Page:
         self._text: list[str] = []
 
     def text(self, raw: str) -> None:
+        if self.open[-1].tag == "head" and raw.strip():
+            self.close(len(self.open) - 1)
         if not self.open[-1].left_out:
             self._text.append(raw)
 
@@ -84,6 +90,8 @@ class _Page:
                 element.content.update(text.encode("utf-8", "replace") + b"\n")
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close(len(self.open) - 1)
         if tag not in INLINE:
             self.end_block()
             if self.open[-1].tag == "p":
@@ -101,7 +109,7 @@ class _Page:
             return
         above = self.open[-1]
         words = {w for m in _MARKED.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-        left_out = above.left_out or tag in LEFT_OUT or bool(words & LEFT_OUT_WORDS)
+        left_out = above.left_out or tag in LEFT_OUT or (tag not in WHOLE and bool(words & LEFT_OUT_WORDS))
         left_out = left_out or (tag == "header" and not above.in_main)
         self.open.append(_Element(tag, left_out, above.in_main or tag in MAIN, len(self.blocks)))
         self.open[-1].content.update(tag.encode())

@@ -273,3 +273,18 @@ def test_main_text_without_template(spark):
     assert found[3] == "Story 3 & more text\nend 3"
     assert found[100] == "Head\nOne two three\nFour"
     assert found[101] == found[102] == ""
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html class='menu-closed'><body class='single no-sidebar'><p>Story</p></body></html>",
+        "<body><main id='main-widget'><article class='post comments-open'><p>Story</p></article></main>",
+        "<html><head><title>t</title><meta charset='utf-8'><body><p>Story</p></body></html>",
+        "<head><link rel='icon' href='i'><div><p>Story</p></div>",
+        "<head><title>t</title>\n<b>Story</b>",
+        "<head><title>t</title>Story",
+    ],
+)
+def test_page_classes_and_open_heads_lose_no_text(page):
+    assert [b.text for b in html_text.page_blocks(page)] == ["Story"]
