@@ -188,7 +188,7 @@ def repeated_in_shard(contents: list[bytes], length: int) -> tuple[np.ndarray, n
     shared = common_prefixes(data, order, group, length)
     inside = np.flatnonzero(order + length <= np.repeat(stops, sizes)[order])
     # between two windows also lie positions whose bytes run into the next segment
-    equal = np.minimum.reduceat(shared, np.r_[0, inside[:-1] + 1]) >= length
+    equal = np.minimum.reduceat(shared[: inside[-1] + 1], np.r_[0, inside[:-1] + 1]) >= length
     order = order[inside]
     return order, equal | np.r_[equal[1:], False], ~equal
 

@@ -210,6 +210,13 @@ def test_repeats_are_removed_exactly(docs, rows, empty, shard_bytes):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_greatest_window_of_a_shard_keeps_its_partner():
+    passage = b"y" + b"a" * 18 + b"z"  # only its own last byte sorts behind it, and runs over the segment's end
+    order, repeated, leads = repeats.repeated_in_shard([b"a" + passage, b"b" + passage], 20)
+    assert sorted(order[repeated]) == [1, 22]
+    assert leads.sum() == 3
+
+
 def test_quality_measures(docs, rows, empty):
     want = collections.Counter()
     for doc_id, text, *_ in rows:
