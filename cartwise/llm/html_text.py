@@ -1,17 +1,18 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Each page is parsed once into blocks of text. Elements that are never part of
-an article (menus, footers, forms, adverts and the like) go by their tag,
-class or role. For the rest, every element subtree that could be part of the
-site's template gets a hash; Spark counts on how many pages of its host each
-occurs, and blocks inside subtrees that recur on many pages are deleted.
+Each page is parsed once into blocks of text, and each block gets the hash of
+the smallest subtree around it. Spark counts on how many pages of its host each
+subtree occurs, and those that recur are deleted, inside articles too. A larger
+subtree recurs only where all the small ones in it do, so these find it as well.
+Elements that are never part of an article (menus, footers, forms, adverts and
+the like) also go by their tag, class or role, however rare they are.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -48,8 +49,8 @@ MAIN = frozenset(("article", "main"))
 WHOLE = MAIN | {"html", "body"}
 #: All that a head can hold besides RAW; anything else ends it, as its end tag may be omitted.
 IN_HEAD = frozenset("base link meta".split())
-#: Text blocks of an article are its content even where other pages repeat them.
-TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre dt dd td th figcaption".split())
+#: Parts of an article's lists and tables. "Yes" or "12" recurs in many of them, so they count as a whole.
+PARTS = frozenset("li dt dd tr td th".split())
 
 
 @dataclass
@@ -57,21 +58,25 @@ class _Element:
     tag: str
     left_out: bool
     in_main: bool
+    is_part: bool
     first_block: int
-    content: xxhash.xxh64 = field(default_factory=xxhash.xxh64)
 
 
 @dataclass
 class Block:
     text: str
     in_main: bool
-    #: Hashes of the template candidates around the text.
-    subtrees: list[int] = field(default_factory=list)
+    #: Hash of the smallest subtree that can belong to a template.
+    subtree: int | None = None
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
 class _Page:
     def __init__(self) -> None:
-        self.open: list[_Element] = [_Element("", False, False, 0)]
+        self.open: list[_Element] = [_Element("", False, False, False, 0)]
         self.blocks: list[Block] = []
         self._text: list[str] = []
 
@@ -85,9 +90,8 @@ class _Page:
         text = " ".join(unescape("".join(self._text)).split())
         self._text.clear()
         if text:
-            self.blocks.append(Block(text, self.open[-1].in_main))
-            for element in self.open:
-                element.content.update(text.encode("utf-8", "replace") + b"\n")
+            around = self.open[-1]
+            self.blocks.append(Block(text, around.in_main, None if around.is_part else _digest(text)))
 
     def start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
@@ -111,8 +115,8 @@ class _Page:
         words = {w for m in _MARKED.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())}
         left_out = above.left_out or tag in LEFT_OUT or (tag not in WHOLE and bool(words & LEFT_OUT_WORDS))
         left_out = left_out or (tag == "header" and not above.in_main)
-        self.open.append(_Element(tag, left_out, above.in_main or tag in MAIN, len(self.blocks)))
-        self.open[-1].content.update(tag.encode())
+        is_part = above.is_part or (above.in_main and tag in PARTS)
+        self.open.append(_Element(tag, left_out, above.in_main or tag in MAIN, is_part, len(self.blocks)))
 
     def end(self, tag: str) -> None:
         if tag in INLINE:
@@ -128,16 +132,15 @@ class _Page:
         self.end_block()
         while len(self.open) > at:
             element = self.open.pop()
-            above = self.open[-1] if self.open else element
-            is_content = element.tag in MAIN or element.tag in ("", "html", "body") or (above.in_main and element.tag in TEXT_BLOCKS)
-            if not is_content:
-                digest = element.content.intdigest() - (1 << 63)
-                for block in self.blocks[element.first_block :]:
-                    block.subtrees.append(digest)
+            inside = self.blocks[element.first_block :]
+            if not element.is_part and any(b.subtree is None for b in inside):
+                digest = _digest("\n".join(b.text for b in inside))
+                for block in inside:
+                    block.subtree = digest if block.subtree is None else block.subtree
 
 
 def page_blocks(html: str) -> list[Block]:
-    """Text blocks of a page in order; those of ``article`` and ``main`` only, where there are any."""
+    """Text blocks of a page in order."""
     page, at = _Page(), 0
     while tag := _TAG.search(html, at):
         page.text(html[at : tag.start()])
@@ -154,8 +157,12 @@ def page_blocks(html: str) -> list[Block]:
             page.start(name, tag[3])
     page.text(html[at:])
     page.close(0)
-    main = [b for b in page.blocks if b.in_main]
-    return main or page.blocks
+    return page.blocks
+
+
+def page_digest(blocks: list[Block]) -> int:
+    """Equal for pages with the same article, whatever stands around it."""
+    return _digest("\n".join([b.text for b in blocks if b.in_main] or [b.text for b in blocks]))
 
 
 def main_texts(
@@ -169,7 +176,7 @@ def main_texts(
     """``(id, url, text, n_chars)`` for every row of ``pages``.
 
     White space inside a block becomes one space, and blocks are joined by
-    newlines. A subtree belongs to the template if at least ``min_pages``
+    newlines. Where text of ``article`` or ``main`` is left, it is the page's text. A subtree belongs to the template if at least ``min_pages``
     pages and the share ``min_share`` of its host have it; pages with equal
     text count once, so copies of a page do not make its text a template.
     That share also bounds how many subtrees a host can have in the template.
@@ -179,15 +186,15 @@ def main_texts(
     scratch = Scratch(pages.sparkSession, "html-text")
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^[\w+.-]+://([^/?#]*)", 1), F.lit("")))
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
-    block = pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))]))
+    block = pa.list_(pa.struct([("text", pa.string()), ("in_main", pa.bool_()), ("subtree", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
             rows, digests = [], []
             for html in batch.column(3).to_pylist():
                 found = page_blocks(html or "")
-                rows.append([{"text": b.text, "subtrees": b.subtrees} for b in found])
-                digests.append(xxhash.xxh64_intdigest("\n".join(b.text for b in found).encode("utf-8", "replace")) - (1 << 63))
+                rows.append([{"text": b.text, "in_main": b.in_main, "subtree": b.subtree} for b in found])
+                digests.append(page_digest(found))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(rows, block), pa.array(digests, pa.int64())],
                 ["id", "url", "host", "blocks", "digest"],
@@ -196,10 +203,10 @@ def main_texts(
     kind = source.schema["id"].dataType.simpleString()
     parsed = scratch.keep(
         source.mapInArrow(
-            run, f"id {kind}, url string, host string, blocks array<struct<text:string,subtrees:array<bigint>>>, digest long"
+            run, f"id {kind}, url string, host string, blocks array<struct<text:string,in_main:boolean,subtree:bigint>>, digest long"
         )
     )
-    different = parsed.select("host", "digest", F.array_distinct(F.flatten("blocks.subtrees")).alias("subtrees"))
+    different = parsed.select("host", "digest", F.array_distinct("blocks.subtree").alias("subtrees"))
     sizes = different.select("host", "digest").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
     template = (
         different.select("host", "digest", F.explode("subtrees").alias("subtree"))
@@ -212,10 +219,12 @@ def main_texts(
         .groupBy("host")
         .agg(F.collect_list("subtree").alias("template"))
     )
-    own = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["subtrees"], "template"), F.lit(False)))
-    text = F.array_join(F.transform(own, lambda b: b["text"]), "\n")
+    own = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b["subtree"]), F.lit(False)))
+    in_main = F.filter("own", lambda b: b["in_main"])
+    text = F.array_join(F.when(F.size(in_main) > 0, in_main).otherwise(F.col("own"))["text"], "\n")
     return (
         parsed.join(template, "host", "left")
+        .withColumn("own", own)
         .select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )

@@ -295,3 +295,12 @@ def test_main_text_without_template(spark):
 )
 def test_page_classes_and_open_heads_lose_no_text(page):
     assert [b.text for b in html_text.page_blocks(page)] == ["Story"]
+
+
+def test_notices_inside_articles_go_and_table_cells_stay(spark):
+    # made-up pages: a notice in a plain paragraph of every article, a table whose cells recur, and copies of one article
+    page = "<main><h1>Head {i}</h1><p>We use <b>Acme</b> mail.</p><table><tr><td>yes<td>12<tr><td>row {i}</table></main>"
+    pages = [(i, f"http://a.example/{i}", page.format(i=i)) for i in range(8)]
+    pages += [(i, f"http://b.example/{i}", f"<div>Visit {i}</div><article><p>Same story</p></article>") for i in range(8, 16)]
+    found = {r.page_id: r.text for r in html_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Head {i}\nyes\n12\nrow {i}" if i < 8 else "Same story" for i in range(16)}
