@@ -171,15 +171,13 @@ def main_texts(
     url_col: str = "url",
     html_col: str = "html",
     min_pages: int = 5,
-    min_share: float = 0.02,
 ) -> DataFrame:
     """``(id, url, text, n_chars)`` for every row of ``pages``.
 
     White space inside a block becomes one space, and blocks are joined by
     newlines. Where text of ``article`` or ``main`` is left, it is the page's text. A subtree belongs to the template if at least ``min_pages``
-    pages and the share ``min_share`` of its host have it; pages with equal
+    pages of its host have it, however large the host is; pages with equal
     text count once, so copies of a page do not make its text a template.
-    That share also bounds how many subtrees a host can have in the template.
     Null and empty pages give an empty text; pages without a host form a host
     of their own; repeated rows come back repeated.
     """
@@ -204,26 +202,22 @@ def main_texts(
     parsed = scratch.keep(
         source.mapInArrow(
             run, f"id {kind}, url string, host string, blocks array<struct<text:string,in_main:boolean,subtree:bigint>>, digest long"
-        )
+        ).withColumn("row", F.monotonically_increasing_id())
     )
-    different = parsed.select("host", "digest", F.array_distinct("blocks.subtree").alias("subtrees"))
-    sizes = different.select("host", "digest").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
-    template = (
-        different.select("host", "digest", F.explode("subtrees").alias("subtree"))
+    subtrees = parsed.select("row", "host", "digest", F.explode(F.array_distinct("blocks.subtree")).alias("subtree"))
+    recurring = (
+        subtrees.select("host", "subtree", "digest")
         .distinct()
         .groupBy("host", "subtree")
         .agg(F.count("*").alias("n"))
         .where(F.col("n") >= min_pages)
-        .join(sizes, "host")
-        .where(F.col("n") >= min_share * F.col("n_pages"))
-        .groupBy("host")
-        .agg(F.collect_list("subtree").alias("template"))
     )
+    template = subtrees.join(recurring, ["host", "subtree"], "left_semi").groupBy("row").agg(F.collect_list("subtree").alias("template"))
     own = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b["subtree"]), F.lit(False)))
     in_main = F.filter("own", lambda b: b["in_main"])
     text = F.array_join(F.when(F.size(in_main) > 0, in_main).otherwise(F.col("own"))["text"], "\n")
     return (
-        parsed.join(template, "host", "left")
+        parsed.join(template, "row", "left")
         .withColumn("own", own)
         .select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))

@@ -304,3 +304,9 @@ def test_notices_inside_articles_go_and_table_cells_stay(spark):
     pages += [(i, f"http://b.example/{i}", f"<div>Visit {i}</div><article><p>Same story</p></article>") for i in range(8, 16)]
     found = {r.page_id: r.text for r in html_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found == {i: f"Head {i}\nyes\n12\nrow {i}" if i < 8 else "Same story" for i in range(16)}
+
+
+def test_a_rare_notice_goes_from_a_large_host(spark):
+    pages = [(i, "http://a.example/", f"<div>Story {i}</div>" + "<div>Closed on Monday</div>" * (i < 5)) for i in range(400)]
+    found = html_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(400)}
