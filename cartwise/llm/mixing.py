@@ -2,23 +2,22 @@
 
 Iterative proportional fitting turns targets for each property by itself into
 one factor per value, whose product is the chance of a document to be taken.
-The fit works on token totals by combination of values; rare values share one
-group, which bounds the table however many sources a corpus has.
+Every value has its own target, however rare it is. The fit works on a table of
+token totals by combination of values: in memory where it is short, and by
+Spark, one aggregation and join per property and round, where it is long.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwise.llm.scratch import Scratch
 
-REST = "(rest)"
-
 #: Topic: strings that tell it. The first that fits counts, and a text without any is prose.
 TOPICS = {"legal": ("License", "Copyright"), "contact": ("@",), "tables": (" | ",)}
 
@@ -30,23 +29,6 @@ def topic_of(text: Column, topics: dict[str, tuple[str, ...]] = TOPICS) -> Colum
     return F.coalesce(found, F.lit("prose"))
 
 
-@dataclass
-class Mix:
-    """Factor of each value by property; a document's chance is the product of its factors."""
-
-    factors: dict[str, dict[str, float]]
-    scale: float
-
-    def chance(self, properties: dict[str, Column]) -> Column:
-        out = F.lit(self.scale)
-        for name, factors in self.factors.items():
-            table = F.create_map(*(F.lit(x) for pair in factors.items() for x in pair)) if factors else None
-            if table is not None:
-                value = F.coalesce(properties[name].cast("string"), F.lit(REST))
-                out = out * F.coalesce(table[value], F.lit(factors.get(REST, 1.0)))
-        return F.least(out, F.lit(1.0))
-
-
 def rake(
     cells: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], rounds: int = 500, precise: float = 1e-9
 ) -> list[np.ndarray]:
@@ -68,50 +50,104 @@ def rake(
     return factors
 
 
+def _with_targets(
+    cells: DataFrame, names: list[str], total: float, targets: dict[str, dict[str | None, float]], temper: float
+) -> DataFrame:
+    """``cells`` with ``want_<n>``, the share of the tokens that the n-th property's value is to have."""
+    for d, name in enumerate(names):
+        values = cells.groupBy(F.col(name).alias("value")).agg(F.sum("tokens").alias("have")).where("have > 0")
+        if name in targets:
+            schema = T.StructType([T.StructField("named", T.StringType()), T.StructField("want", T.DoubleType())])
+            given = cells.sparkSession.createDataFrame([(v, float(x)) for v, x in targets[name].items()], schema)
+            values = values.join(given, values["value"].eqNullSafe(given["named"]), "left").select("value", F.coalesce("want", F.lit(0.0)).alias("want"))
+        else:
+            values = values.select("value", F.pow(F.col("have") / total, F.lit(temper)).alias("want"))
+        whole = values.agg(F.sum("want")).first()[0]
+        if not whole:
+            raise ValueError(f"no document has a {name} that the targets name")
+        values = values.select("value", (F.col("want") / whole).alias(f"want_{d}"))
+        cells = cells.join(values, cells[name].eqNullSafe(values["value"]), "left").drop("value").fillna(0.0, [f"want_{d}"])
+    return cells
+
+
+def _raked_in_memory(cells: DataFrame, names: list[str], capped: float) -> DataFrame:
+    rows = cells.collect()
+    tokens = np.array([r["tokens"] for r in rows])
+    codes, shares = np.empty((len(rows), len(names)), np.int64), []
+    for d, name in enumerate(names):
+        numbers: dict[str | None, int] = {}
+        codes[:, d] = [numbers.setdefault(r[name], len(numbers)) for r in rows]
+        shares.append(np.zeros(len(numbers)))
+        shares[d][codes[:, d]] = [r[f"want_{d}"] for r in rows]
+    factors = rake(tokens, codes, shares)
+    weight = np.prod([f[codes[:, d]] for d, f in enumerate(factors)], axis=0)
+    order = np.argsort(weight)
+    order = order[(weight[order] > 0) & (tokens[order] > 0)]
+    below = np.cumsum(tokens[order])
+    most = weight[order[min(np.searchsorted(below, (1 - capped) * below[-1]), len(order) - 1)]]
+    found = [(*(r[n] for n in names), float(w)) for r, w in zip(rows, np.minimum(weight / most, 1.0))]
+    schema = T.StructType([*(cells.schema[n] for n in names), T.StructField("chance", T.DoubleType())])
+    return F.broadcast(cells.sparkSession.createDataFrame(found, schema))
+
+
+def _raked_by_spark(
+    cells: DataFrame, names: list[str], capped: float, scratch: Scratch, rounds: int = 100, precise: float = 1e-6
+) -> DataFrame:
+    """Ends when a round moves less than the share ``precise`` of the tokens, which it also does where targets contradict each other."""
+    cells = scratch.keep(cells.withColumn("weight", F.lit(1.0)))
+    mass = F.col("tokens") * F.col("weight")
+    for _ in range(rounds):
+        total = cells.agg(F.sum(mass)).first()[0]
+        new = cells.withColumn("old", mass / total)
+        for d, name in enumerate(names):
+            have = new.groupBy(F.col(name).alias("value")).agg(F.sum(mass).alias("have"))
+            change = F.when(F.col("have") > 0, F.col(f"want_{d}") * total / F.col("have")).otherwise(1.0)
+            new = new.join(have, new[name].eqNullSafe(have["value"])).withColumn("weight", F.col("weight") * change).drop("value", "have")
+        new = scratch.keep(new)
+        scratch.drop(cells)
+        now = new.agg(F.sum(mass)).first()[0]
+        moved = new.agg(F.sum(F.abs(mass / now - F.col("old")))).first()[0]
+        cells = new.drop("old")
+        cells._scratch_path = new._scratch_path
+        if moved < precise:
+            break
+    # the weight that the share ``capped`` of the tokens reaches, among steps of a thousandth
+    steps = cells.where("tokens > 0 and weight > 0").groupBy(F.floor(F.log("weight") * 1000).alias("step"))
+    sums = sorted(steps.agg(F.max("weight").alias("most"), F.sum("tokens").alias("tokens")).collect(), key=lambda r: r["most"])
+    below = np.cumsum([r["tokens"] for r in sums])
+    most = sums[min(int(np.searchsorted(below, (1 - capped) * below[-1])), len(sums) - 1)]["most"]
+    return cells.select(*names, F.least(F.col("weight") / most, F.lit(1.0)).alias("chance"))
+
+
 def fit_mix(
     docs: DataFrame,
-    properties: dict[str, Column],
-    tokens: Column,
-    targets: dict[str, dict[str, float]] | None = None,
+    names: list[str],
+    tokens: str,
+    targets: dict[str, dict[str | None, float]] | None = None,
     temper: float = 0.8,
-    min_share: float = 0.005,
     capped: float = 0.1,
-) -> Mix:
-    """The mix of ``docs`` that meets ``targets``, shares of the tokens by property and value.
-
-    A property without targets gets its present shares to the power
-    ``temper``, which gives small sources more weight and large ones less.
-    Values under ``min_share`` of the tokens are one group. Documents holding
-    the share ``capped`` of the tokens, those wanted most, are all taken; 0
-    meets the targets exactly, but lets one rare combination thin out the rest.
+    most_in_memory: int = 50_000,
+) -> DataFrame:
+    """``(*names, chance)`` for every combination of values in the columns ``names`` of ``docs``.
+
+    The chances meet ``targets``, shares of the tokens by property and value.
+    Null is a value like any other, and a value that a property's targets do
+    not name is not sampled. A property without targets gets its present
+    shares to the power ``temper``, which gives small sources more weight and
+    large ones less. Documents holding the share ``capped`` of the tokens
+    that can be sampled, those wanted most, are all taken; 0 meets the targets exactly, but lets
+    one rare combination thin out the rest. Up to ``most_in_memory``
+    combinations are fitted in memory.
     """
-    names = list(properties)
-    masses = Scratch(docs.sparkSession, "mixing").keep(docs.select(*(F.coalesce(c.cast("string"), F.lit(REST)).alias(n) for n, c in properties.items()), tokens.cast("double").alias("tokens")))
-    total = masses.agg(F.sum("tokens")).first()[0] or 0.0
+    scratch = Scratch(docs.sparkSession, "mixing")
+    cells = scratch.keep(docs.groupBy(*names).agg(F.sum(tokens).cast("double").alias("tokens")))
+    n_cells, total = cells.agg(F.count("*"), F.sum("tokens")).first()
     if not total:
-        return Mix({n: {} for n in names}, 1.0)
-    common = {}
-    for name in names:  # at most 1 / min_share values each
-        shares = masses.groupBy(name).agg(F.sum("tokens").alias("n")).where(F.col("n") >= min_share * total).collect()
-        common[name] = sorted({r[0] for r in shares} | {REST})
-    folded = masses.select(
-        *(F.when(F.col(n).isin(common[n]), F.col(n)).otherwise(REST).alias(n) for n in names), "tokens"
-    )
-    rows = folded.groupBy(*names).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").collect()
-    cells = np.array([r["tokens"] for r in rows])
-    codes = np.array([[common[n].index(r[n]) for n in names] for r in rows])
-    shares = []
-    for d, name in enumerate(names):
-        have = np.bincount(codes[:, d], weights=cells, minlength=len(common[name])) / total
-        wanted = have**temper * (have > 0)
-        if targets and name in targets:
-            wanted = np.array([targets[name].get(v, 0.0) for v in common[name]]) * (have > 0)
-        shares.append(wanted / wanted.sum())
-    factors = rake(cells, codes, shares)
-    product = np.prod([f[codes[:, d]] for d, f in enumerate(factors)], axis=0)
-    order = np.argsort(product)
-    most = product[order][np.searchsorted(np.cumsum(cells[order]), (1 - capped) * total)]
-    return Mix({n: dict(zip(common[n], map(float, f))) for n, f in zip(names, factors)}, float(1 / most))
+        return cells.select(*names, F.lit(1.0).alias("chance"))
+    cells = _with_targets(cells, names, total, targets or {}, temper)
+    if n_cells <= most_in_memory:
+        return _raked_in_memory(cells, names, capped)
+    return _raked_by_spark(cells, names, capped, scratch)
 
 
 def with_chances(
@@ -119,18 +155,23 @@ def with_chances(
 ) -> DataFrame:
     """``docs`` with ``mix_topic``, ``mix_tokens``, ``mix_chance`` and ``mix_taken``.
 
-    A token is a word between white space. Null properties belong to the group
-    of rare values; texts without words weigh nothing and follow their group.
+    A token is a word between white space. Texts without words weigh nothing
+    and follow their source, language and topic. Targets name these properties
+    ``source``, ``lang`` and ``topic``.
     The draw depends on the id and ``seed`` alone, so repeated rows share it.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     measured = docs.withColumns(
         {"mix_topic": topic_of(text), "mix_tokens": F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")}
     )
-    properties = {"source": F.col(source_col), "lang": F.col(lang_col), "topic": F.col("mix_topic")}
-    mix = fit_mix(measured, properties, F.col("mix_tokens"), **settings)
+    names = ["source", "lang", "topic"]
+    columns = [F.col(source_col), F.col(lang_col), F.col("mix_topic")]
+    mix = fit_mix(measured.select(*(c.cast("string").alias(n) for c, n in zip(columns, names)), "mix_tokens"), names, "mix_tokens", **settings)
+    mix = mix.select(*(F.col(n).alias(f"_mix_{n}") for n in names), F.col("chance").alias("mix_chance"))
+    same = reduce(Column.__and__, (c.cast("string").eqNullSafe(F.col(f"_mix_{n}")) for c, n in zip(columns, names)))
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return measured.withColumn("mix_chance", mix.chance(properties)).withColumn("mix_taken", draw < F.col("mix_chance"))
+    found = measured.join(mix, same, "left").drop(*(f"_mix_{n}" for n in names))
+    return found.withColumn("mix_taken", draw < F.col("mix_chance"))
 
 
 def sampled(docs: DataFrame, **settings) -> DataFrame:

@@ -246,6 +246,25 @@ def test_raking_meets_the_targets(docs, empty):
     assert mixing.sampled(empty).count() == 0
 
 
+@pytest.mark.parametrize("most_in_memory", [50_000, 0])
+def test_every_rare_source_has_its_own_target(spark, most_in_memory):
+    sources = ["hot"] * 500 + [f"s{i}" for i in range(999)] + [None]
+    docs = spark.createDataFrame([(i, "one two", s, "en") for i, s in enumerate(sources)], "doc_id long, text string, source string, lang string")
+
+    def chances(**settings):
+        found = mixing.with_chances(docs, most_in_memory=most_in_memory, **settings).collect()
+        assert len(found) == len(sources)
+        return {r.source: r.mix_chance for r in found}
+
+    tempered = chances(temper=0.8)
+    assert tempered["s7"] == tempered[None] == 1
+    assert tempered["hot"] == pytest.approx(500**-0.2, rel=1e-3)
+    named = chances(targets={"source": {"hot": 0.5, "s7": 0.3, None: 0.2}}, capped=0)
+    assert named["s7"] == 1 and named["s8"] == 0
+    assert {s for s, chance in chances(targets={"source": {"s7": 1}}).items() if chance} == {"s7"}
+    assert named[None] == pytest.approx(2 / 3, rel=1e-3) and named["hot"] == pytest.approx(1 / 300, rel=1e-3)
+
+
 def test_chat_round_trip(spark):
     rng = random.Random(6)
     marks = ["<", "|", "\\", "[", "INST]", "/", "s>", "x", "\n", chat.END, "<|image 1|>"]
