@@ -194,7 +194,14 @@ def near_duplicates(
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their near-duplicate group, all columns kept."""
-    found = near_duplicates(docs, id_col, text_col, **settings)
-    kept = found.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col] == F.col("_kept_id"), "left_semi")
+    """One row of ``docs`` for each near-duplicate group, all columns kept: one with the group's smallest id.
+
+    Of repeated rows one stays. A row without an id is a document like any
+    other; it stays only where no row of its group has an id.
+    """
+    scratch = Scratch(docs.sparkSession, "simhash-rows")
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
+    numbered = scratch.keep(docs.withColumn("_key", key))
+    found = near_duplicates(numbered, "_key", text_col, **settings)
+    kept = found.where(F.col("_key.row") == F.col("component_id.row")).select(F.col("_key.row").alias("_kept_row"))
+    return numbered.join(kept, F.col("_key.row") == F.col("_kept_row"), "left_semi").drop("_key")

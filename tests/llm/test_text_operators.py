@@ -148,6 +148,12 @@ def test_simhash_groups(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_row_stays_of_each_group(spark):
+    rows = [(7, "a b c d"), (7, "a b c d"), (None, "a b c d"), (9, "a b c d"), (None, "other words stand here"), (None, "other words stand here")]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert collections.Counter(map(tuple, kept.collect())) == {(7, "a b c d"): 1, (None, "other words stand here"): 1}
+
+
 @pytest.mark.parametrize("max_bits", [1, 2, 3])
 def test_ball_hashing_misses_no_link(spark, max_bits):
     rng = random.Random(max_bits)
