@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import html_text, mixing, packing, quality, repeats, simhash, token_counts, toxicity, vector_links
+from cartwise.llm import (
+    byte_bpe,
+    html_text,
+    mixing,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    token_alignment,
+    token_counts,
+    toxicity,
+    vector_links,
+)
 from cartwise.llm.code_path import send_package
 from cartwise.llm.word_vocabulary import default_vocabulary
 
@@ -106,3 +118,25 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         F.col("mix_chance").alias("probability"),
         F.col("mix_taken").alias("sampled"),
     )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level tokens and of the text that they decode to."""
+    path = byte_bpe.byte_vocabulary()
+    found = byte_bpe.with_decoded_text(byte_bpe.with_token_ids(_table(spark, folder, "documents"), path), path)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of every document cover each other, and how common these links are."""
+    found = token_alignment.aligned(
+        _table(spark, folder, "documents"), byte_bpe.byte_vocabulary(), token_alignment.piece_vocabulary()
+    )
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    counted = token_alignment.with_link_counts(found.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
