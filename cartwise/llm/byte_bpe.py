@@ -99,39 +99,56 @@ class Merges:
             out[ids] = held
 
 
+def _named_tokens(content: dict) -> list[str]:
+    """The vocabulary in byte letters by id: 256 bytes, then one token for each merge."""
+    ids = content["model"]["vocab"]
+    merged = ("".join(m.split(" ") if isinstance(m, str) else m) for m in content["model"]["merges"])
+    names = [*sorted((t for t in ids if len(t) == 1), key=ids.get), *merged]
+    if len(names) != 256 + len(content["model"]["merges"]) or [ids[n] for n in names] != list(range(len(names))):
+        raise ValueError("the vocabulary does not number its bytes and merges in order")
+    return names
+
+
+@cache
+def token_bytes(path: str) -> list[bytes]:
+    """What each token of a vocabulary file stands for, special ones included."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    letters = _byte_letters()
+    table = [bytes(letters[c] for c in name) for name in _named_tokens(content)]
+    special = {t["id"]: t["content"].encode() for t in content["added_tokens"]}
+    return table + [special.get(n, b"") for n in range(len(table), max([-1, *special]) + 1)]
+
+
+def decode(ids: list[int], table: list[bytes]) -> str:
+    """The text of some tokens; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(map(table.__getitem__, ids)).decode("utf-8", errors="replace")
+
+
 class ByteVocabulary:
-    """A byte-level vocabulary file. Ids and texts are those of the file's own library."""
+    """Encodes with a byte-level vocabulary file. The ids are those of the file's own library."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        letters = _byte_letters()
-        ids = content["model"]["vocab"]
-        merges = [m.split(" ") if isinstance(m, str) else m for m in content["model"]["merges"]]
-        # The tables below count bytes from 0 to 255 and merges from 256 on.
-        single = [t for t in ids if len(t) == 1]
-        names = [*sorted(single, key=ids.get), *("".join(m) for m in merges)]
-        if len(single) != 256 or [ids[n] for n in names] != list(range(len(names))):
-            raise ValueError(f"{path} does not number its bytes and merges in order")
-        self.merges = Merges(np.array([[ids[a], ids[b]] for a, b in merges], dtype=np.int64))
-        self.token_bytes = [bytes(letters[c] for c in n) for n in names]
+        names, ids = _named_tokens(content), content["model"]["vocab"]
+        pairs = [[ids[part] for part in (m.split(" ") if isinstance(m, str) else m)] for m in content["model"]["merges"]]
+        self.merges = Merges(np.array(pairs, dtype=np.int64))
         self._trie = ahocorasick.Automaton()
         for number, possible in enumerate(self.merges.reachable().tolist()):
             if possible:
                 self._trie.add_word(names[number], number)
         self._trie.make_automaton()
-        self._as_letters = {b: c for c, b in letters.items()} | {255: "\n"}
-        self._sizes = np.array(list(map(len, self.token_bytes)))
-        ranks = {raw: number for number, raw in enumerate(self.token_bytes)}
+        self._as_letters = {b: c for c, b in _byte_letters().items()} | {255: "\n"}
+        table = token_bytes(path)
+        self._sizes = np.array(list(map(len, table)))
+        ranks = {raw: number for number, raw in enumerate(table[: len(names)])}
         self._merger = tiktoken.Encoding("bytes", pat_str=r"[^\x00]+", mergeable_ranks=ranks, special_tokens={})
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.token_bytes += [b""] * (max([0, *special.values()]) + 1 - len(self.token_bytes))
-        for text, number in special.items():
-            self.token_bytes[number] = text.encode()
         self._special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self._special_ids = {text: np.array([number], dtype="<i4").tobytes() for text, number in special.items()}
         self._known = RecentWords()
@@ -144,18 +161,23 @@ class ByteVocabulary:
         stops = np.cumsum([len(w) + 1 for w in words])
         return ids, np.searchsorted(stops, ends, side="right")
 
-    def merge(self, words: list[bytes]) -> list[np.ndarray]:
+    def merge(self, words: list[bytes]) -> list[bytes]:
         """The tokens of each word, merged pair by pair in the order of the ranks."""
         apart = [w for w in words if b"\0" not in w]
         ids = np.array(self._merger.encode_ordinary(b"\0".join(apart).decode()), dtype="<i4")
         stops = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum([0, *map(len, apart)]), side="right")
-        found = iter([ids[a:b] for a, b in zip(stops, stops[1:])])
-        return [np.array(self._merge_alone(w), dtype="<i4") if b"\0" in w else next(found) for w in words]
-
-    def _merge_alone(self, word: bytes) -> list[int]:
-        return [t.id for t in self.library.model.tokenize(word.decode("latin-1").translate(self._as_letters))]
-
-    def _learn(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        raw, stops = ids.tobytes(), (4 * stops).tolist()
+        found = [raw[a:b] for a, b in zip(stops, stops[1:])]
+        if len(apart) == len(words):
+            return found
+        rest = iter(found)
+        return [self._merge_alone(w) if b"\0" in w else next(rest) for w in words]
+
+    def _merge_alone(self, word: bytes) -> bytes:
+        letters = word.decode("latin-1").translate(self._as_letters)
+        return np.array([t.id for t in self.library.model.tokenize(letters)], dtype="<i4").tobytes()
+
+    def _tokens_of(self, words: list[str]) -> list[bytes]:
         encoded = [w.encode() for w in words]
         # 0xff never occurs in UTF-8
         ids, word = self.propose(b"\xff".join(encoded).decode("latin-1").translate(self._as_letters).split("\n"))
@@ -164,10 +186,11 @@ class ByteVocabulary:
         fits[word[inside][~self.merges.compatible(ids[inside], ids[inside + 1])]] = False
         raw = ids.astype("<i4").tobytes()
         stops = (4 * np.searchsorted(word, np.arange(len(words) + 1))).tolist()
-        yield from ((w, raw[a:b]) for w, a, b, fit in zip(words, stops, stops[1:], fits.tolist()) if fit)
+        found = [raw[a:b] for a, b in zip(stops, stops[1:])]
         failed = np.flatnonzero(~fits).tolist()
-        merged = self.merge([encoded[at] for at in failed])
-        yield from ((words[at], found.tobytes()) for at, found in zip(failed, merged))
+        for at, merged in zip(failed, self.merge([encoded[at] for at in failed])):
+            found[at] = merged
+        return found
 
     def _cuts_alike(self, text: str) -> bool:
         """Whether the library puts all characters in the same classes; it may know an older Unicode."""
@@ -191,7 +214,8 @@ class ByteVocabulary:
         parts = [(split.split(t) if split else [t]) if self._cuts_alike(t) else None for t in texts]
         cut = [p and [part if at % 2 else _WORDS.findall(part) for at, part in enumerate(p)] for p in parts]
         if new := self._known.recall({w for words in cut if words for part in words[::2] for w in part}):
-            self._known.learn(self._learn(list(new)))
+            new = list(new)
+            self._known.learn(new, self._tokens_of(new))
         known = self._known.__getitem__
         out = []
         for text, words in zip(texts, cut):
@@ -202,10 +226,6 @@ class ByteVocabulary:
                 out.append(b"".join(self._special_ids[part] if at % 2 else b"".join(map(known, part)) for at, part in enumerate(words)))
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some tokens, special ones included; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", errors="replace")
-
 
 @cache
 def byte_tokens(path: str) -> ByteVocabulary:
@@ -223,7 +243,7 @@ def with_token_ids(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = byte_tokens(vocabulary_path)
-        for batch in small(batches):
+        for batch in small(batches, 2 << 20):
             found = tokens.encode([t or "" for t in batch.column(1).to_pylist()])
             stops = np.cumsum([0, *map(len, found)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(stops.astype(np.int32)), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
@@ -245,9 +265,9 @@ def with_decoded_text(encoded: DataFrame, vocabulary_path: str, ids_col: str = "
     source = encoded.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{ids_col}`").alias("__ids"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = byte_tokens(vocabulary_path)
+        table = token_bytes(vocabulary_path)
         for batch in small(batches):
-            texts = [None if ids is None else tokens.decode(ids) for ids in batch.column(len(kept)).to_pylist()]
+            texts = [None if ids is None else decode(ids, table) for ids in batch.column(len(kept)).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], [*kept, into])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[:-1])

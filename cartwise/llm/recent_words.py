@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 
 class RecentWords(dict):
@@ -29,12 +29,11 @@ class RecentWords(dict):
             self.clear()
         new = words.difference(self)
         if self._older and new:
-            again = new.intersection(self._older)
-            self.learn((w, self._older[w]) for w in again)
-            new -= again
+            again = list(new.intersection(self._older))
+            self.learn(again, list(map(self._older.__getitem__, again)))
+            new = new.difference(again)
         return new
 
-    def learn(self, found: Iterable[tuple[str, bytes]]) -> None:
-        for word, value in found:
-            self[word] = value
-            self._held += len(word) + len(value) + self.ENTRY
+    def learn(self, words: Sequence[str], values: Sequence[bytes]) -> None:
+        self.update(zip(words, values))
+        self._held += sum(map(len, words)) + sum(map(len, values)) + self.ENTRY * len(words)

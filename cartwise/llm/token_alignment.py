@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.llm.byte_bpe import byte_tokens
+from cartwise.llm.byte_bpe import byte_tokens, token_bytes
 from cartwise.llm.code_path import send_package
 from cartwise.llm.record_batches import small
 from cartwise.llm.scratch import Scratch
@@ -46,8 +46,10 @@ class PieceVocabulary:
             for i in ids
         ]
 
-    def encode(self, text: str) -> list[int]:
-        return self._model.encode(text)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text, read with a space before it."""
+        return np.array(self._model.encode(text), dtype="<i4")
 
 
 @cache
@@ -59,8 +61,9 @@ def common_groups(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list
     """How many tokens of each side lie before each common end, in the order of the text."""
     index_a = dict(zip(ends_a, range(1, len(ends_a) + 1)))
     index_b = dict(zip(ends_b, range(1, len(ends_b) + 1)))
-    common = sorted(index_a.keys() & index_b.keys())
-    return [index_a[e] for e in common], [index_b[e] for e in common]
+    # ends grow along the text and a dictionary keeps their order, so the common keys come sorted
+    common = list(filter(index_b.__contains__, index_a))
+    return list(map(index_a.__getitem__, common)), list(map(index_b.__getitem__, common))
 
 
 def links_of_groups(
@@ -91,6 +94,26 @@ def links_of_groups(
     return np.concatenate(a), np.concatenate(b)
 
 
+class GroupText:
+    """Groups as text: ``a1,a2|b1;a3|b2,b3``."""
+
+    def __init__(self, n_a: int, n_b: int):
+        # every id with the mark behind it: inside its group, and at the end of its side
+        self._marked = [f"{i}{mark}" for n, marks in ((n_a, ",|"), (n_b, ",;")) for i in range(n) for mark in marks]
+        self._n_a = n_a
+
+    def write(self, ids_a: np.ndarray, ids_b: np.ndarray, stops_a: list[int], stops_b: list[int]) -> str:
+        stops = np.array([stops_a, stops_b])
+        sizes = np.diff(stops, prepend=0)
+        marked = np.empty(len(ids_a) + len(ids_b), dtype=np.int64)
+        for side, ids in enumerate((2 * ids_a.astype(np.int64), 2 * (ids_b + self._n_a))):
+            ids[stops[side] - 1] += 1
+            # the other side's tokens before this one: for b those of its own group too
+            before = stops[1 - side] - (sizes[1] if side == 0 else 0)
+            marked[np.arange(len(ids)) + np.repeat(before, sizes[side])] = ids
+        return "".join(map(self._marked.__getitem__, marked.tolist()))[:-1]
+
+
 def _steps(sizes: np.ndarray) -> np.ndarray:
     """0, 1, … for each of the sizes, one after another."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -112,20 +135,19 @@ def aligned(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         side_a, side_b = byte_tokens(byte_path), piece_tokens(piece_path)
-        sizes = [np.array(list(map(len, side.token_bytes))) for side in (side_a, side_b)]
-        names = [list(map(str, range(len(side.token_bytes)))) for side in (side_a, side_b)]
+        sizes = [np.array(list(map(len, table))) for table in (token_bytes(byte_path), side_b.token_bytes)]
+        as_text = GroupText(*map(len, sizes))
         for batch in small(batches, 1 << 20):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             encoded = side_a.encode([" " + t for t in texts], special_as_text=True)
             counts, groups, links, n_pairs = [], [], [], []
             for text, raw in zip(texts, encoded):
-                ids_a, ids_b = np.frombuffer(raw, dtype="<i4"), side_b.encode(text) if text else []
-                if b"".join(map(side_b.token_bytes.__getitem__, ids_b)) != (" " + text).encode():
+                ids_a, ids_b = np.frombuffer(raw, dtype="<i4"), side_b.encode(text)
+                if b"".join(map(side_b.token_bytes.__getitem__, ids_b.tolist())) != (" " + text).encode():
                     counts.append((0, 0, 0, 0))
                     groups.append("")
                     n_pairs.append(0)
                     continue
-                ids_b = np.array(ids_b)
                 ends_a, ends_b = sizes[0][ids_a].cumsum(), sizes[1][ids_b].cumsum()
                 stops_a, stops_b = common_groups(ends_a.tolist(), ends_b.tolist())
                 a, b = links_of_groups(ends_a, ends_b, stops_a, stops_b)
@@ -133,13 +155,7 @@ def aligned(
                 links.append((pairs, n))
                 n_pairs.append(len(pairs))
                 counts.append((len(ids_a), len(ids_b), len(stops_a), len(a)))
-                as_text = [[side[i] for i in ids.tolist()] for side, ids in zip(names, (ids_a, ids_b))]
-                groups.append(
-                    ";".join(
-                        ",".join(as_text[0][i:j]) + "|" + ",".join(as_text[1][k:m])
-                        for i, j, k, m in zip([0, *stops_a], stops_a, [0, *stops_b], stops_b)
-                    )
-                )
+                groups.append(as_text.write(ids_a, ids_b, stops_a, stops_b))
             pairs, n = (np.concatenate(c) for c in zip(*links)) if links else (np.empty(0, np.int64),) * 2
             members = [(pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), n.astype(np.int64)]
             structs = pa.StructArray.from_arrays(list(map(pa.array, members)), ["a", "b", "n"])

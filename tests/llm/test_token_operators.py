@@ -46,10 +46,10 @@ def test_ids_and_decoded_texts_are_the_library_s(docs, rows, library):
 
 
 def test_cut_characters_decode_like_the_library(library):
-    tokens = byte_bpe.byte_tokens(byte_bpe.byte_vocabulary())
+    table = byte_bpe.token_bytes(byte_bpe.byte_vocabulary())
     ids = library.encode("日本語 😀 é", add_special_tokens=False).ids
     for at in range(len(ids)):
-        assert tokens.decode(ids[at:]) == library.decode(ids[at:], skip_special_tokens=False)
+        assert byte_bpe.decode(ids[at:], table) == library.decode(ids[at:], skip_special_tokens=False)
 
 
 def test_neighbours_are_compatible_exactly_if_merging_keeps_them(library):
@@ -69,7 +69,7 @@ def test_forgotten_words_are_asked_for_again():
         words = {f"w{n}" for n in range(at, at + 5)} | {"often"}
         new = memory.recall(words)
         assert at == 0 or "often" not in new
-        memory.learn((w, w.encode()) for w in new)
+        memory.learn(list(new), [w.encode() for w in new])
         assert all(memory[w] == w.encode() for w in words)
         assert len(memory) + len(memory._older) < 20
     assert "w0" in memory.recall({"w0"})
@@ -99,7 +99,7 @@ def _aligned_by_brute_force(text, ids_a, ids_b, bytes_a, bytes_b):
 def test_alignment_equals_brute_force(docs, rows, library, monkeypatch):
     monkeypatch.setattr(token_alignment, "FREQUENT", 50)
     pieces = sentencepiece.SentencePieceProcessor(model_file=token_alignment.piece_vocabulary())
-    bytes_a = byte_bpe.byte_tokens(byte_bpe.byte_vocabulary()).token_bytes
+    bytes_a = byte_bpe.token_bytes(byte_bpe.byte_vocabulary())
     bytes_b = token_alignment.piece_tokens(token_alignment.piece_vocabulary()).token_bytes
     library.encode_special_tokens = True
     want = []
