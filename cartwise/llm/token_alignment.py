@@ -57,17 +57,28 @@ def piece_tokens(path: str) -> PieceVocabulary:
     return PieceVocabulary(path)
 
 
-def common_groups(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
-    """How many tokens of each side lie before each common end, in the order of the text."""
-    index_a = dict(zip(ends_a, range(1, len(ends_a) + 1)))
-    index_b = dict(zip(ends_b, range(1, len(ends_b) + 1)))
-    # ends grow along the text and a dictionary keeps their order, so the common keys come sorted
-    common = list(filter(index_b.__contains__, index_a))
-    return list(map(index_a.__getitem__, common)), list(map(index_b.__getitem__, common))
+def common_groups(ends_a: np.ndarray, ends_b: np.ndarray, stretch: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each side lie before each common end, in the order of the text.
+
+    The dictionaries cover one stretch of bytes at a time, so a long text takes no more memory than a short one.
+    """
+    if not len(ends_a):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    bounds = np.arange(0, ends_a[-1] + stretch, stretch)
+    at_a, at_b = (np.searchsorted(ends, bounds, side="right").tolist() for ends in (ends_a, ends_b))
+    stops_a, stops_b = [], []
+    for from_a, to_a, from_b, to_b in zip(at_a, at_a[1:], at_b, at_b[1:]):
+        index_a = dict(zip(ends_a[from_a:to_a].tolist(), range(from_a + 1, to_a + 1)))
+        index_b = dict(zip(ends_b[from_b:to_b].tolist(), range(from_b + 1, to_b + 1)))
+        # ends grow along the text and a dictionary keeps their order, so the common keys come sorted
+        common = list(filter(index_b.__contains__, index_a))
+        stops_a += map(index_a.__getitem__, common)
+        stops_b += map(index_b.__getitem__, common)
+    return np.array(stops_a), np.array(stops_b)
 
 
 def links_of_groups(
-    ends_a: np.ndarray, ends_b: np.ndarray, stops_a: list[int], stops_b: list[int]
+    ends_a: np.ndarray, ends_b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Positions ``(a, b)`` of all tokens that share a byte, expanded group by group.
 
@@ -75,7 +86,6 @@ def links_of_groups(
     the other side. In the remaining groups each token is linked from the
     first to the last token that it reaches.
     """
-    stops_a, stops_b = np.array(stops_a), np.array(stops_b)
     n_a, n_b = np.diff(stops_a, prepend=0), np.diff(stops_b, prepend=0)
     first_a, first_b = stops_a - n_a, stops_b - n_b
     simple = (n_a == 1) | (n_b == 1)
@@ -102,16 +112,17 @@ class GroupText:
         self._marked = [f"{i}{mark}" for n, marks in ((n_a, ",|"), (n_b, ",;")) for i in range(n) for mark in marks]
         self._n_a = n_a
 
-    def write(self, ids_a: np.ndarray, ids_b: np.ndarray, stops_a: list[int], stops_b: list[int]) -> str:
+    def write(self, ids_a: np.ndarray, ids_b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray) -> list[str]:
+        """The marked ids of all groups, in order; the last mark of a text is one too many."""
         stops = np.array([stops_a, stops_b])
         sizes = np.diff(stops, prepend=0)
         marked = np.empty(len(ids_a) + len(ids_b), dtype=np.int64)
-        for side, ids in enumerate((2 * ids_a.astype(np.int64), 2 * (ids_b + self._n_a))):
+        for side, ids in enumerate((2 * ids_a.astype(np.int64), 2 * (ids_b.astype(np.int64) + self._n_a))):
             ids[stops[side] - 1] += 1
             # the other side's tokens before this one: for b those of its own group too
             before = stops[1 - side] - (sizes[1] if side == 0 else 0)
             marked[np.arange(len(ids)) + np.repeat(before, sizes[side])] = ids
-        return "".join(map(self._marked.__getitem__, marked.tolist()))[:-1]
+        return list(map(self._marked.__getitem__, marked.tolist()))
 
 
 def _steps(sizes: np.ndarray) -> np.ndarray:
@@ -140,29 +151,36 @@ def aligned(
         for batch in small(batches, 1 << 20):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             encoded = side_a.encode([" " + t for t in texts], special_as_text=True)
-            counts, groups, links, n_pairs = [], [], [], []
+            # all texts of the batch are aligned as one; each ends on both sides at once
+            ids, n = ([], []), ([], [])
             for text, raw in zip(texts, encoded):
-                ids_a, ids_b = np.frombuffer(raw, dtype="<i4"), side_b.encode(text)
-                if b"".join(map(side_b.token_bytes.__getitem__, ids_b.tolist())) != (" " + text).encode():
-                    counts.append((0, 0, 0, 0))
-                    groups.append("")
-                    n_pairs.append(0)
-                    continue
-                ends_a, ends_b = sizes[0][ids_a].cumsum(), sizes[1][ids_b].cumsum()
-                stops_a, stops_b = common_groups(ends_a.tolist(), ends_b.tolist())
-                a, b = links_of_groups(ends_a, ends_b, stops_a, stops_b)
-                pairs, n = np.unique(ids_a[a].astype(np.int64) << 32 | ids_b[b], return_counts=True)
-                links.append((pairs, n))
-                n_pairs.append(len(pairs))
-                counts.append((len(ids_a), len(ids_b), len(stops_a), len(a)))
-                groups.append(as_text.write(ids_a, ids_b, stops_a, stops_b))
-            pairs, n = (np.concatenate(c) for c in zip(*links)) if links else (np.empty(0, np.int64),) * 2
-            members = [(pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), n.astype(np.int64)]
-            structs = pa.StructArray.from_arrays(list(map(pa.array, members)), ["a", "b", "n"])
-            stops = pa.array(np.cumsum([0, *n_pairs]).astype(np.int32))
-            columns = [pa.array(c, pa.int64()) for c in zip(*counts)] if counts else [pa.array([], pa.int64())] * 4
+                found = np.frombuffer(raw, dtype="<i4"), side_b.encode(text)
+                if b"".join(map(side_b.token_bytes.__getitem__, found[1].tolist())) != (" " + text).encode():
+                    found = found[0][:0], found[1][:0]
+                for side in (0, 1):
+                    ids[side].append(found[side])
+                    n[side].append(len(found[side]))
+            ids_a, ids_b = (np.concatenate([np.empty(0, "<i4"), *side]) for side in ids)
+            n_a, n_b = (np.array(side, dtype=np.int64) for side in n)
+            ends_a, ends_b = sizes[0][ids_a].cumsum(), sizes[1][ids_b].cumsum()
+            stops_a, stops_b = common_groups(ends_a, ends_b)
+            a, b = links_of_groups(ends_a, ends_b, stops_a, stops_b)
+            document = np.repeat(np.arange(len(texts)), n_a)
+            pairs, times = np.unique((document[a] * len(sizes[0]) + ids_a[a]) * len(sizes[1]) + ids_b[b], return_counts=True)
+            (pairs, pair_b), times = np.divmod(pairs, len(sizes[1])), times.astype(np.int64)
+            linked, pair_a = np.divmod(pairs, len(sizes[0]))
+            marked, ends = as_text.write(ids_a, ids_b, stops_a, stops_b), np.cumsum(n_a + n_b).tolist()
+            links = pa.StructArray.from_arrays(
+                [pa.array(pair_a, pa.int32()), pa.array(pair_b, pa.int32()), pa.array(times)], ["a", "b", "n"]
+            )
+            per_text = [np.bincount(x, minlength=len(texts)) for x in (document[stops_a - 1], document[a])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *columns, pa.array(groups, pa.string()), pa.ListArray.from_arrays(stops, structs)],
+                [
+                    batch.column(0),
+                    *(pa.array(x, pa.int64()) for x in (n_a, n_b, *per_text)),
+                    pa.array(["".join(marked[i:j])[:-1] for i, j in zip([0, *ends], ends)], pa.string()),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(linked, np.arange(len(texts) + 1)), pa.int32()), links),
+                ],
                 ["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"],
             )
 
