@@ -22,19 +22,19 @@ class Scratch:
         send_package(spark)
         self.spark = spark
         self.folder = f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
-        self._paths: dict[int, str] = {}
+        self._paths: list[str] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
         path = f"{self.folder}/{len(self._paths)}"
         df.write.parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
-        self._paths[id(table)] = path
+        self._paths.append(path)
         table._scratch_path = path
         return table
 
     def drop(self, table: DataFrame) -> None:
         path = table._scratch_path
-        if path not in self._paths.values():
+        if path not in self._paths:
             raise ValueError(f"{path} was not written by this run")
         jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(jpath, True)

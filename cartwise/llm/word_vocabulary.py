@@ -22,10 +22,10 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
+from cartwise.llm.recent_words import RecentWords
+
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _END = "\0"
-#: Distinct chunks remembered by a worker, about 250 bytes each; a full memory starts anew.
-REMEMBERED = 100_000
 
 
 def default_vocabulary() -> str:
@@ -62,7 +62,7 @@ class WordVocabulary:
             self._ends[rank] = len(raw) > 1 and raw.endswith(b"\0")
         special = "|".join(re.escape(t["content"]) for t in content["added_tokens"])
         self._unusual = re.compile(f"[\x00\x1c-\x1fΣİ]|{special}" if special else "[\x00\x1c-\x1fΣİ]")
-        self._known: dict[str, bytes] = {}
+        self._known = RecentWords()
 
     def is_unusual(self, text: str) -> bool:
         """Whether the library itself must read the text."""
@@ -94,18 +94,14 @@ class WordVocabulary:
         ends = np.r_[0, np.flatnonzero(self._ends[ids]) + 1] * 4
         stops = ends[np.cumsum([0, *map(len, cut)])].tolist()
         raw = ids.tobytes()
-        self._known.update((c, raw[a:b]) for c, a, b in zip(chunks, stops, stops[1:]))
+        self._known.learn(chunks, [raw[a:b] for a, b in zip(stops, stops[1:])])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers, without added tokens."""
         out: list[bytes] = []
         for at in range(0, len(texts), 64):
             cut = [self.chunks(t) for t in texts[at : at + 64]]
-            new = {c for chunks in cut if chunks for c in chunks if c not in self._known}
-            if new:
-                if len(self._known) + len(new) > REMEMBERED:
-                    self._known.clear()
-                    new = {c for chunks in cut if chunks for c in chunks}
+            if new := self._known.recall(set().union(*filter(None, cut))):
                 self._learn(new)
             for text, chunks in zip(texts[at : at + 64], cut):
                 if chunks is None:

@@ -1,10 +1,12 @@
 """The text operators against brute force on small made-up rows."""
 
 import collections
+import gc
 import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -13,6 +15,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from cartwise.llm import chat, html_text, mixing, packing, quality, repeats, simhash, suffix_array, token_counts
+from cartwise.llm.scratch import Scratch
 from cartwise.llm.word_vocabulary import default_vocabulary
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, t int"
@@ -335,3 +338,50 @@ def test_a_rare_notice_goes_from_a_large_host(spark):
     pages = [(i, "http://a.example/", f"<div>Story {i}</div>" + "<div>Closed on Monday</div>" * (i < 5)) for i in range(400)]
     found = html_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(400)}
+
+
+def _texts(spark, pages):
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, text string, host int")
+    return {r.page_id: r.text for r in html_text.main_texts(table).collect()}
+
+
+def test_headings_and_passages_that_articles_share_stay(spark):
+    # made-up recipes of one site; six of them quote the same tip
+    page = "<article><h1>Dish {i}</h1><h2>Ingredients</h2><p>{i} eggs</p><h2>Method</h2><p>Stir {i} times</p>{tip}</article>"
+    pages = [(i, "http://a.example/", page.format(i=i, tip="<p>Serve warm</p>" * (i < 6)), "clash", 1) for i in range(14)]
+    want = {i: f"Dish {i}\nIngredients\n{i} eggs\nMethod\nStir {i} times" + "\nServe warm" * (i < 6) for i in range(14)}
+    assert _texts(spark, pages) == want
+
+
+@pytest.mark.parametrize(
+    ("page", "want"),
+    [
+        ("<article><section id='related-work'>A</section><div class='search-results-study'>B</div></article>", ["A", "B"]),
+        ("<article><p>A <span class='advert'>Buy <span>now</span></span> B<a class='share-button'>Share</a></p><p>C</article>", ["A B", "C"]),
+        ("<article><p><b class=ad>Buy<p>A</article>", ["A"]),
+        ("<article><div class='AdBanner'>Buy</div><p title=it's>More</p></article>", ["More"]),
+        ("<p>A<!-- > <p>B", ["A"]),
+        ("<p>A<!-- x --> < b > 2<a", ["A < b > 2<a"]),
+    ],
+)
+def test_names_and_tags_are_read_whole(page, want):
+    assert [b.text for b in html_text.page_blocks(page)] == want
+
+
+@pytest.mark.parametrize("part", ["<a", "<a =\"", "<a ='x' ", "<!--", "<p ='\">", "<b class=ad>"])
+def test_long_pages_take_linear_time(part):
+    start = time.process_time()
+    html_text.page_blocks(part * (1_000_000 // len(part)) + ">")
+    html_text.page_blocks(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 6
+
+
+def test_no_pages_give_no_texts(spark):
+    assert _texts(spark, []) == {}
+
+
+def test_kept_tables_never_share_a_path(spark):
+    scratch = Scratch(spark, "test")
+    for n in range(20):
+        assert scratch.keep(spark.range(n)).count() == n
+        gc.collect()
