@@ -215,32 +215,33 @@ def main_texts(
     """
     scratch = Scratch(pages.sparkSession, "html-text")
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^[\w+.-]+://([^/?#]*)", 1), F.lit("")))
-    source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
+    source = pages.select(
+        F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.xxhash64(html_col).alias("page"), F.col(html_col).alias("html")
+    )
     kind = source.schema["id"].dataType.simpleString()
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=3)
+    # Pages are parsed twice, for the hashes and for the text, so that no text is stored in between.
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
-            found = [page_blocks(html or "") for html in batch.column(3).to_pylist()]
+            found = [page_blocks(html or "") for html in batch.column("html").to_pylist()]
+            distinct = [{(b.subtree, b.in_main) for b in blocks if b.subtree is not None} for blocks in found]
             yield pa.RecordBatch.from_arrays(
                 [
-                    *batch.columns[:3],
-                    # blocks hold no newlines
-                    pa.array([press.compress("\n".join(b.text for b in blocks).encode("utf-8", "replace")) for blocks in found], pa.binary()),
-                    pa.array([[b.in_main for b in blocks] for blocks in found], pa.list_(pa.bool_())),
-                    pa.array([[b.subtree for b in blocks] for blocks in found], pa.list_(pa.int64())),
+                    batch.column("host"),
+                    batch.column("page"),
                     pa.array(list(map(page_digest, found)), pa.int64()),
+                    pa.array([[{"subtree": s, "inside": i} for s, i in d] for d in distinct], subtree_type),
                 ],
-                ["id", "url", "host", "packed", "in_main", "subtrees", "digest"],
+                ["host", "page", "digest", "subtrees"],
             )
 
+    subtree_type = pa.list_(pa.struct([("subtree", pa.int64()), ("inside", pa.bool_())]))
     parsed = scratch.keep(
-        source.mapInArrow(
-            parse, f"id {kind}, url string, host string, packed binary, in_main array<boolean>, subtrees array<long>, digest long"
-        ).withColumn("row", F.monotonically_increasing_id())
+        source.select("host", "page", "html").mapInArrow(
+            hashes, "host string, page long, digest long, subtrees array<struct<subtree:bigint,inside:boolean>>"
+        )
     )
-    inside = F.transform(F.arrays_zip("subtrees", "in_main"), lambda b: F.struct(b["subtrees"].alias("subtree"), b["in_main"].alias("inside")))
-    subtrees = parsed.select("row", "host", "digest", F.inline(F.array_distinct(inside))).where("subtree is not null")
+    subtrees = parsed.select("host", "page", "digest", F.inline("subtrees"))
     sizes = parsed.select("host", "digest").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     recurring = (
         subtrees.select("host", "subtree", "inside", "digest")
@@ -252,9 +253,27 @@ def main_texts(
         .where(~F.col("inside") | (2 * F.col("n") > F.col("pages")))
     )
     template = (
-        subtrees.join(recurring, ["host", "subtree", "inside"], "left_semi").groupBy("row").agg(F.collect_set("subtree").alias("template"))
+        subtrees.join(recurring, ["host", "subtree", "inside"], "left_semi")
+        .groupBy("host", "page")
+        .agg(F.collect_set("subtree").alias("template"))
     )
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=3)
+        for batch in small(batches):
+            found = [page_blocks(html or "") for html in batch.column("html").to_pylist()]
+            # blocks hold no newlines
+            packed = [press.compress("\n".join(b.text for b in blocks).encode("utf-8", "replace")) for blocks in found]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *batch.columns[:4],
+                    pa.array(packed, pa.binary()),
+                    pa.array([[b.in_main for b in blocks] for blocks in found], pa.list_(pa.bool_())),
+                    pa.array([[b.subtree for b in blocks] for blocks in found], pa.list_(pa.int64())),
+                ],
+                ["id", "url", "host", "page", "packed", "in_main", "subtrees"],
+            )
+
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdDecompressor()
         for batch in batches:
@@ -266,7 +285,10 @@ def main_texts(
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["id", "url", "text"])
 
     return (
-        parsed.join(template, "row", "left")
+        source.mapInArrow(
+            parse, f"id {kind}, url string, host string, page long, packed binary, in_main array<boolean>, subtrees array<long>"
+        )
+        .join(template, ["host", "page"], "left")
         .select("id", "url", "packed", "in_main", "subtrees", "template")
         .mapInArrow(assemble, f"id {kind}, url string, text string")
         .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import filterfalse
 
 
 class RecentWords(dict):
@@ -27,11 +28,11 @@ class RecentWords(dict):
         if self._held > self._half:
             self._older, self._held = dict(self), 0
             self.clear()
-        new = words.difference(self)
-        if self._older and new:
-            again = list(new.intersection(self._older))
+        # set operations would walk through the whole memory
+        new = set(filterfalse(self.__contains__, words))
+        if again := list(filter(self._older.__contains__, new)):
             self.learn(again, list(map(self._older.__getitem__, again)))
-            new = new.difference(again)
+            new.difference_update(again)
         return new
 
     def learn(self, words: Sequence[str], values: Sequence[bytes]) -> None:

@@ -78,7 +78,7 @@ class WordVocabulary:
 
     @staticmethod
     def pieces(chunk: str) -> list[str]:
-        return _PIECES.findall(chunk)
+        return [chunk] if chunk.isalpha() else _PIECES.findall(chunk)
 
     def merge(self, pieces: list[str]) -> np.ndarray:
         """Token ids of whole pieces, one after another."""
