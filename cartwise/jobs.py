@@ -7,6 +7,8 @@ name; jobs that persist tables write under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import (
@@ -20,7 +22,7 @@ from cartwise.operators import (
     reports,
     sketches,
 )
-from cartwise.models import boosted, forest, neighbours
+from cartwise.models import boosted, forest, neighbours, second_order
 from cartwise.plans import baskets, expected_f1, matrix_a, matrix_b
 from cartwise.session import job_folder
 from cartwise.sources import csv_files, ingest
@@ -411,6 +413,18 @@ def boosted_tree_scores(spark: SparkSession, source_dir: str, threshold: float =
     return boosted.score(model, test, matrix_b.FEATURES_B, [], ["order_id", "product_id"], threshold)
 
 
+def regularised_boosting_nodes(spark: SparkSession, source_dir: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Nodes of the boosted trees with leaf penalties, minimum gain and minimum weight, fitted once and stored."""
+    settings = second_order.Boosting()
+    path = job_folder(spark, "regularised_boosting_nodes", input_identity(spark, source_dir), LAYOUT, fraction, seed, settings)
+    sample = _stored_sample_b(spark, source_dir, fraction, seed)
+
+    def build() -> DataFrame:
+        return second_order.fit(sample, matrix_b.FEATURES_B, "reordered", f"{path}-fit-{uuid.uuid4().hex}", settings)
+
+    return stored_or_build(spark, path, build)
+
+
 def boosted_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     model, sample = _boosted_b(spark, source_dir)
     return boosted.boosted_feature_importance(model, sample, matrix_b.FEATURES_B)
