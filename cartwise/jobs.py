@@ -22,7 +22,7 @@ from cartwise.operators import (
     reports,
     sketches,
 )
-from cartwise.models import boosted, forest, neighbours, second_order
+from cartwise.models import boosted, forest, neighbours, recommend, second_order
 from cartwise.plans import baskets, expected_f1, matrix_a, matrix_b
 from cartwise.session import job_folder
 from cartwise.sources import csv_files, ingest
@@ -457,6 +457,14 @@ def boosted_trees_a_features(
     return boosted.score(model, test, numeric, categorical, ["user_id", "product_id", "weekend"], threshold)
 
 
+def new_product_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Per user the ``k`` products never bought before that suit the user best."""
+    data = _data(spark, source_dir)
+    path = job_folder(spark, "purchase_counts", input_identity(spark, source_dir), LAYOUT)
+    counts = stored_or_build(spark, path, lambda: recommend.purchase_counts(data))
+    return recommend.new_product_recommendations(counts, data.products, k)
+
+
 def knn_vote(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Exact k-NN reorder vote of every test pair against all train rows of variant B."""
     matrix = _stored_matrix_b(spark, source_dir)
