@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -28,7 +29,21 @@ from cartwise.llm.recent_words import RecentWords
 from cartwise.llm.record_batches import small
 from cartwise.llm.word_vocabulary import _byte_letters
 
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def _word_pattern(letter: str, digit: str, space: str) -> str:
+    """How texts are cut into words. Letters stand first, as they are the most common."""
+    return (
+        rf" ?[{letter}]++|'(?:[stmd]|re|ve|ll)| ?[{digit}]++| ?[^{letter}{digit}{space}]++|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
+_WORDS = regex.compile(_word_pattern(r"\p{L}", r"\p{N}", r"\s"))
+#: Latin letters and common punctuation. Texts of these alone are cut twice as fast by listed characters.
+_COMMON = frozenset(map(chr, (*range(0x250), *range(0x2000, 0x2070))))
+_COMMON_WORDS = re.compile(
+    _word_pattern(*("".join(re.escape(c) for c in sorted(_COMMON) if regex.match(kind, c)) for kind in (r"\p{L}", r"\p{N}", r"\s")))
+)
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -155,11 +170,9 @@ class ByteVocabulary:
         self._alike: set[str] = set(map(chr, range(128)))
 
     def propose(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The longest fitting tokens from the left, and the word that each is in. Words are in byte letters."""
-        found = list(self._trie.iter_long("\n".join(words)))
-        ends, ids = np.array(found, dtype=np.int64).reshape(-1, 2).T
-        stops = np.cumsum([len(w) + 1 for w in words])
-        return ids, np.searchsorted(stops, ends, side="right")
+        """The longest fitting tokens from the left, and where those of each word begin and end. Words are in byte letters."""
+        found = np.fromiter(chain.from_iterable(self._trie.iter_long("\n".join(words))), dtype=np.int64).reshape(-1, 2)
+        return found[:, 1], np.searchsorted(found[:, 0], np.cumsum([0, *(len(w) + 1 for w in words)]))
 
     def merge(self, words: list[bytes]) -> list[bytes]:
         """The tokens of each word, merged pair by pair in the order of the ranks."""
@@ -180,28 +193,29 @@ class ByteVocabulary:
     def _tokens_of(self, words: list[str]) -> list[bytes]:
         encoded = [w.encode() for w in words]
         # 0xff never occurs in UTF-8
-        ids, word = self.propose(b"\xff".join(encoded).decode("latin-1").translate(self._as_letters).split("\n"))
-        inside = np.flatnonzero(word[1:] == word[:-1])
-        fits = np.ones(len(words), dtype=bool)
-        fits[word[inside][~self.merges.compatible(ids[inside], ids[inside + 1])]] = False
-        raw = ids.astype("<i4").tobytes()
-        stops = (4 * np.searchsorted(word, np.arange(len(words) + 1))).tolist()
+        ids, stops = self.propose(b"\xff".join(encoded).decode("latin-1").translate(self._as_letters).split("\n"))
+        follows = np.ones(len(ids), dtype=bool)
+        follows[stops[:-1]] = False
+        follows = np.flatnonzero(follows)
+        unfit = follows[~self.merges.compatible(ids[follows - 1], ids[follows])]
+        failed = np.unique(np.searchsorted(stops, unfit, side="right") - 1).tolist()
+        raw, stops = ids.astype("<i4").tobytes(), (4 * stops).tolist()
         found = [raw[a:b] for a, b in zip(stops, stops[1:])]
-        failed = np.flatnonzero(~fits).tolist()
         for at, merged in zip(failed, self.merge([encoded[at] for at in failed])):
             found[at] = merged
         return found
 
-    def _cuts_alike(self, text: str) -> bool:
-        """Whether the library puts all characters in the same classes; it may know an older Unicode."""
+    def _pattern_for(self, text: str) -> re.Pattern | regex.Pattern | None:
+        """What cuts the text as the library does; None if that knows another Unicode for one of the characters."""
         if text.isascii():
-            return True
-        for c in set(text).difference(self._alike):
+            return _COMMON_WORDS
+        used = set(text)
+        for c in used.difference(self._alike):
             probe = f"a{c}1{c}!{c} {c}{c}"
             if [s for _, s in self.library.pre_tokenizer.pre_tokenize_str(probe)] != [m.span() for m in _WORDS.finditer(probe)]:
-                return False
+                return None
             self._alike.add(c)
-        return True
+        return _COMMON_WORDS if used <= _COMMON else _WORDS
 
     def encode(self, texts: list[str], special_as_text: bool = False) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers, without added tokens.
@@ -211,9 +225,12 @@ class ByteVocabulary:
         """
         split = None if special_as_text else self._special
         # every second part of a text is a special token
-        parts = [(split.split(t) if split else [t]) if self._cuts_alike(t) else None for t in texts]
-        cut = [p and [part if at % 2 else _WORDS.findall(part) for at, part in enumerate(p)] for p in parts]
-        if new := self._known.recall({w for words in cut if words for part in words[::2] for w in part}):
+        cut: list[list | None] = []
+        for text in texts:
+            pattern = self._pattern_for(text)
+            parts = split.split(text) if split else [text]
+            cut.append(pattern and [part if at % 2 else pattern.findall(part) for at, part in enumerate(parts)])
+        if new := self._known.recall(set().union(*(part for words in cut if words for part in words[::2]))):
             new = list(new)
             self._known.learn(new, self._tokens_of(new))
         known = self._known.__getitem__
