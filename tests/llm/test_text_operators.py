@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwise.llm import chat, html_text, mixing, packing, quality, repeats, simhash, suffix_array, token_counts
@@ -268,12 +269,29 @@ def test_every_rare_source_has_its_own_target(spark, most_in_memory):
     tempered = chances(temper=0.8)
     assert tempered["s7"] == tempered[None] == 1
     assert tempered["hot"] == pytest.approx(500**-0.2, rel=1e-3)
-    named = chances(targets={"source": {"hot": 0.5, "s7": 0.3, None: 0.2}}, capped=0)
+    named = chances(targets={"source": {"hot": 0.5, "s7": 0.3, None: 0.2}})
     assert named["s7"] == 1 and named["s8"] == 0
     assert {s for s, chance in chances(targets={"source": {"s7": 1}}).items() if chance} == {"s7"}
     assert named[None] == pytest.approx(2 / 3, rel=1e-3) and named["hot"] == pytest.approx(1 / 300, rel=1e-3)
 
 
+@pytest.mark.parametrize("most_in_memory", [50_000, 0])
+def test_skewed_sources_reach_equal_shares(spark, most_in_memory):
+    # the small source has two languages and the others one each, so its chances can't follow from one property alone
+    names = ["big"] * 18_000 + ["middle"] * 1800 + ["small"] * 200
+    rows = [(i, "one two three", s, "de" if s == "middle" or i % 5 == 0 else "en", -5) for i, s in enumerate(names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, mix_tokens int")
+    targets = {"source": {"big": 1, "middle": 1, "small": 1}, "lang": {"en": 0.5, "de": 0.5}}
+    found = mixing.with_chances(docs.drop("mix_tokens"), targets=targets, most_in_memory=most_in_memory)
+    whole = found.agg(F.sum("mix_chance")).first()[0]
+    for name, wanted in (("source", 1 / 3), ("lang", 1 / 2)):
+        for r in found.groupBy(name).agg(F.sum("mix_chance").alias("n")).collect():
+            assert r.n / whole == pytest.approx(wanted, abs=0.01)
+    assert whole > 300 and found.agg(F.max("mix_chance")).first()[0] <= 1
+    if most_in_memory:
+        assert {r.mix_tokens for r in mixing.sampled(docs, targets=targets).collect()} == {-5}
+
+
 def test_chat_round_trip(spark):
     rng = random.Random(6)
     marks = ["<", "|", "\\", "[", "INST]", "/", "s>", "x", "\n", chat.END, "<|image 1|>"]
