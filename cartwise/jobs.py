@@ -8,8 +8,11 @@ name; jobs that persist tables write under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.operators import (
     calendar,
@@ -22,17 +25,17 @@ from cartwise.operators import (
     reports,
     sketches,
 )
-from cartwise.models import boosted, forest, neighbours, recommend, second_order
+from cartwise.models import bagging, boosted, forest, neighbours, recommend, second_order
 from cartwise.plans import baskets, expected_f1, matrix_a, matrix_b
 from cartwise.session import job_folder
 from cartwise.sources import csv_files, ingest
-from cartwise.sources.sinks import stored_or_build, write_basket_file, write_parquet
+from cartwise.sources.sinks import is_complete, stored_or_build, write_basket_file, write_parquet
 from cartwise.sources.tables import delivery_files, input_identity, load_raw, load_shop, read_delivery
 from cartwise.sources.upsert import OrderStore, UserProductStatsStore
 from cartwise.streaming import streams
 
 #: Part of the key of stored tables; raise it when their columns or rules change.
-LAYOUT = 2
+LAYOUT = 3
 
 
 def _data(spark: SparkSession, source_dir: str):
@@ -349,14 +352,94 @@ def _stored_sample_b(spark: SparkSession, source_dir: str, fraction: float, seed
     return stored_or_build(spark, path, lambda: matrix_b.train_sample(matrix, fraction, seed))
 
 
+def _new_folder(path: str) -> str:
+    return f"{path}-rows-{uuid.uuid4().hex}"
+
+
+def _stored_department_forests(spark: SparkSession, source_dir: str, settings: bagging.Bagging, parts: int = 1) -> DataFrame:
+    """``parts`` forests per department, each fitted and stored on its own, as one table of trees."""
+    path = job_folder(spark, "department_forests", input_identity(spark, source_dir), LAYOUT, settings)
+    blocks: list[bagging.Blocks] = []
+
+    def fitted(part: int) -> DataFrame:
+        if not blocks:
+            blocks.append(forest.department_blocks(_stored_matrix_a(spark, source_dir, "train"), _new_folder(path)))
+        return bagging.fit(blocks[0], replace(settings, seed=settings.seed + part - 1)).table(part)
+
+    stored = [stored_or_build(spark, f"{path}/part-{part}", lambda part=part: fitted(part)) for part in range(1, parts + 1)]
+    return reduce(DataFrame.unionByName, stored)
+
+
 def forest_department_scores(
     spark: SparkSession, source_dir: str, num_trees: int = 500, max_depth: int = 10, threshold: float = 0.3, seed: int = 1
 ) -> DataFrame:
-    """Per-department forests on the stored A tables; scored sets written per department."""
-    train = _stored_matrix_a(spark, source_dir, "train")
-    test = _stored_matrix_a(spark, source_dir, "test")
-    out = job_folder(spark, "forest_department_scores", input_identity(spark, source_dir), LAYOUT, num_trees, max_depth, threshold, seed)
-    return forest.forest_department_scores(spark, train, test, out, num_trees, max_depth, threshold, seed)
+    """Scores of the A test rows by their department's forest; one scored set is written per department."""
+    settings = bagging.Bagging(num_trees, max_depth, seed=seed)
+    out = job_folder(spark, "forest_department_scores", input_identity(spark, source_dir), LAYOUT, settings, threshold)
+    if not is_complete(spark, out):
+        train, test = (_stored_matrix_a(spark, source_dir, split) for split in ("train", "test"))
+        scores = forest.department_scores(train, test, _stored_department_forests(spark, source_dir, settings), threshold)
+        write_parquet(scores.repartition("department_id"), out, ["department_id"])
+    kinds = "user_id long, product_id long, weekend int, probability double, label int, department_id int"
+    return spark.read.schema(kinds).parquet(out).select(*forest.KEY_A, "department_id", "probability", "label")
+
+
+def combined_forest_votes(
+    spark: SparkSession, source_dir: str, parts: int = 3, num_trees: int = 100, max_depth: int = 10, threshold: float = 0.3
+) -> DataFrame:
+    """Votes of separately fitted and stored forests per department, combined without a new fit."""
+    forests = _stored_department_forests(spark, source_dir, bagging.Bagging(num_trees, max_depth), parts)
+    train, test = (_stored_matrix_a(spark, source_dir, split) for split in ("train", "test"))
+    return forest.combined_votes(forest.department_votes(train, test, forests), parts, num_trees, threshold)
+
+
+def forest_out_of_bag_error(spark: SparkSession, source_dir: str, num_trees: int = 500, max_depth: int = 10) -> DataFrame:
+    """Error per department and class on training rows, judged by trees that didn't see them."""
+    settings = bagging.Bagging(num_trees, max_depth)
+    path = job_folder(spark, "forest_out_of_bag_error", input_identity(spark, source_dir), LAYOUT, settings)
+
+    def build() -> DataFrame:
+        blocks = forest.department_blocks(_stored_matrix_a(spark, source_dir, "train"), _new_folder(path))
+        return forest.out_of_bag_error(bagging.fit(blocks, settings))
+
+    return stored_or_build(spark, path, build)
+
+
+def forest_permutation_importance(
+    spark: SparkSession, source_dir: str, fraction: float = 0.1, num_trees: int = 500, max_depth: int = 10, seed: int = 42
+) -> DataFrame:
+    """What the variant B forest's accuracy loses when one input's values are exchanged between rows."""
+    settings = bagging.Bagging(num_trees, max_depth)
+    path = job_folder(spark, "forest_permutation_importance", input_identity(spark, source_dir), LAYOUT, fraction, seed, settings)
+
+    def build() -> DataFrame:
+        # the stored sample has no ids; its place in the files tells equal rows apart
+        sample = _stored_sample_b(spark, source_dir, fraction, seed).withColumn("place", F.monotonically_increasing_id())
+        blocks = bagging.store_blocks(sample, matrix_b.FEATURES_B, "reordered", ["place"], _new_folder(path))
+        return forest.permutation_importance(bagging.fit(blocks, settings))
+
+    return stored_or_build(spark, path, build)
+
+
+def forest_order_columns(
+    spark: SparkSession, source_dir: str, num_trees: int = 500, max_depth: int = 8, threshold: float = 0.3
+) -> DataFrame:
+    """Forest on the raw columns of prior lines, a yardstick for the built features; writes its importance table."""
+    settings = bagging.Bagging(num_trees, max_depth)
+    path = job_folder(spark, "forest_order_columns", input_identity(spark, source_dir), LAYOUT, settings)
+    rows = stored_or_build(spark, f"{path}/lines", lambda: forest.order_column_rows(_data(spark, source_dir)))
+    train, test = (rows.where(F.col("split") == split) for split in ("train", "test"))
+    inputs, keys = forest.ORDER_NUMBERS + forest.ORDER_CATEGORIES, ["order_id", "product_id"]
+
+    def build() -> DataFrame:
+        placed = forest.placed_order_columns(train, train)
+        fitted = bagging.fit(bagging.store_blocks(placed, inputs, "bought", keys, _new_folder(path), bins=254), settings)
+        write_parquet(fitted.importance().drop("owner"), f"{path}/importance")
+        return fitted.table()
+
+    forests = stored_or_build(spark, f"{path}/forest", build)
+    found = bagging.with_votes(forest.placed_order_columns(test, train), forests, inputs, keys)
+    return found.select(*keys, "probability", (F.col("probability") > threshold).cast("int").alias("label"))
 
 
 def forest_department_baskets(
@@ -395,8 +478,6 @@ def _boosted_b(spark: SparkSession, source_dir: str, fraction: float = 0.2, seed
     """The variant B boosted model, fitted once and saved with its settings."""
     from pyspark.ml import PipelineModel
 
-    from cartwise.sources.sinks import is_complete
-
     sample = _stored_sample_b(spark, source_dir, fraction, seed)
     path = job_folder(spark, "boosted_model_b", input_identity(spark, source_dir), LAYOUT, fraction, seed, sorted(boosted.B_SETTINGS.items()))
     if is_complete(spark, f"{path}/saved"):
