@@ -26,7 +26,7 @@ from cartwise.operators import (
     sketches,
 )
 from cartwise.models import bagging, boosted, forest, neighbours, recommend, second_order
-from cartwise.plans import baskets, expected_f1, matrix_a, matrix_b
+from cartwise.plans import baskets, expected_f1, holdout, matrix_a, matrix_b
 from cartwise.session import job_folder
 from cartwise.sources import csv_files, ingest
 from cartwise.sources.sinks import is_complete, stored_or_build, write_basket_file, write_parquet
@@ -379,7 +379,7 @@ def forest_department_scores(
     if not is_complete(spark, out):
         train, test = (_stored_matrix_a(spark, source_dir, split) for split in ("train", "test"))
         scores = forest.department_scores(train, test, _stored_department_forests(spark, source_dir, settings), threshold)
-        write_parquet(scores.repartition("department_id"), out, ["department_id"])
+        write_parquet(scores, out, ["department_id"])
     kinds = "user_id long, product_id long, weekend int, probability double, label int, department_id int"
     return spark.read.schema(kinds).parquet(out).select(*forest.KEY_A, "department_id", "probability", "label")
 
@@ -538,6 +538,49 @@ def boosted_trees_a_features(
     return boosted.score(model, test, numeric, categorical, ["user_id", "product_id", "weekend"], threshold)
 
 
+#: Scorers of the held-out comparison.
+SCORERS = ["forest", "boosted", "probability"]
+
+
+def _holdout_marks(spark: SparkSession, source_dir: str, num_trees: int, rounds: int, seed: int = 42) -> DataFrame:
+    """Predicted and bought products of held-out users; no model sees these users' rows."""
+    path = job_folder(spark, "holdout_marks", input_identity(spark, source_dir), LAYOUT, num_trees, rounds, seed)
+
+    def build() -> DataFrame:
+        data, held_out = _data(spark, source_dir), holdout.is_held_out()
+        rows_a = _stored_matrix_a(spark, source_dir, "train")
+        fitted_a = rows_a.where(~held_out)
+        trees = bagging.fit(forest.department_blocks(fitted_a, _new_folder(path)), bagging.Bagging(num_trees)).table()
+        trees = write_parquet(trees, f"{path}/forests")
+        rows_b = _stored_matrix_b(spark, source_dir)
+        sample = write_parquet(matrix_b.train_sample(rows_b.where(~held_out), 0.2, seed), f"{path}/sample")
+        settings = {**boosted.B_SETTINGS, "maxIter": rounds}
+        model = boosted.fit_boosted(sample, matrix_b.FEATURES_B, [], "reordered", settings, seed)
+        asked_b = matrix_b.labelled_train_rows(rows_b).where(held_out)
+        found = {
+            "forest": forest.department_scores(fitted_a, rows_a.where(held_out), trees).where("label = 1"),
+            "boosted": boosted.score(model, asked_b, matrix_b.FEATURES_B, [], ["user_id", "product_id"], 0.21).where("label = 1"),
+            "probability": features_a.purchase_probability(data, "train").where("prod_prob > 0.3"),
+        }
+        return holdout.basket_marks(data, {scorer: found[scorer].select("user_id", "product_id") for scorer in SCORERS})
+
+    return stored_or_build(spark, f"{path}/marks", build)
+
+
+def holdout_model_comparison(spark: SparkSession, source_dir: str, num_trees: int = 500, rounds: int = 80) -> DataFrame:
+    """F1 of both models and of the purchase share on the orders of held-out users; writes the mean per scorer."""
+    marks = _holdout_marks(spark, source_dir, num_trees, rounds)
+    path = job_folder(spark, "holdout_model_comparison", input_identity(spark, source_dir), LAYOUT, num_trees, rounds)
+    orders = stored_or_build(spark, f"{path}/orders", lambda: holdout.f1_by_order(_data(spark, source_dir), marks, SCORERS))
+    stored_or_build(spark, f"{path}/means", lambda: orders.groupBy("scorer").agg(F.avg("f1").alias("mean_f1")))
+    return orders
+
+
+def basket_f1_by_department(spark: SparkSession, source_dir: str, num_trees: int = 500, rounds: int = 80) -> DataFrame:
+    """Precision, recall and F1 of the same predictions per department."""
+    return holdout.f1_by_department(_data(spark, source_dir), _holdout_marks(spark, source_dir, num_trees, rounds), SCORERS)
+
+
 def new_product_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Per user the ``k`` products never bought before that suit the user best."""
     data = _data(spark, source_dir)
