@@ -4,7 +4,9 @@ import subprocess
 import sys
 
 from cartwise import jobs
+from cartwise.session import job_folder
 from cartwise.sources.tables import SCHEMAS, read_table
+from cartwise.sources.upsert import OrderStore
 from tests.compare import normalise
 
 RESUMED = """
@@ -56,3 +58,11 @@ def test_a_new_session_resumes_from_what_an_earlier_one_stored(data_root, tmp_pa
         stamps.append({str(p): p.stat().st_mtime_ns for p in stored if p.is_file()})
     assert totals[0] == totals[1] and totals[0]
     assert stamps[0] == stamps[1] and stamps[0]  # nothing was written again
+
+
+def test_new_files_are_merged_together_and_once(spark, data_root, tmp_path):
+    _copy(spark, f"{data_root}/sf0.001", str(tmp_path))
+    for _ in range(2):
+        assert _rows(jobs.upsert_orders(spark, str(tmp_path))) == _rows(jobs.ingest_orders(spark, str(tmp_path)))
+        store = OrderStore(spark, job_folder(spark, "upsert_orders", str(tmp_path)))
+        assert len(store.log._finished_batches()) == 1
