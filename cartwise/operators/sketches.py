@@ -17,9 +17,14 @@ from cartwise.sources.tables import ShopData
 
 
 def approx_distinct_products_per_user(data: ShopData, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct products per user over prior lines."""
+    """Estimated distinct products per user over prior lines.
+
+    Lines are gathered by user first, so that a task holds the sketches of its own users only.
+    """
     return (
         data.prior_lines.join(data.orders.select("order_id", "user_id"), "order_id")
+        .select("user_id", "product_id")
+        .repartition("user_id")
         .groupBy("user_id")
         .agg(F.approx_count_distinct("product_id", rsd).cast("double").alias("distinct_products_est"))
     )
