@@ -118,7 +118,8 @@ def order_line_completeness(data: ShopData) -> DataFrame:
         data.prior_lines.select("order_id", "product_id")
         .unionByName(data.train_lines.select("order_id", "product_id"))
         .groupBy("order_id")
-        .agg(F.count_distinct("product_id").alias("lines"))
+        # a set per order is small; counting distinct lines would hash them all
+        .agg(F.size(F.collect_set("product_id")).alias("lines"))
     )
     orders = data.orders.select("order_id", "eval_set", F.lit(True).alias("present"))
     joined = orders.join(lines, "order_id", "full_outer")

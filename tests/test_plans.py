@@ -1,7 +1,9 @@
 """Large tables are neither held in hash tables of single lines nor shuffled more than needed."""
 
+from dataclasses import replace
+
 from cartwise import jobs
-from cartwise.operators import features_b, sketches
+from cartwise.operators import features_b, quality, sketches
 from cartwise.plans import matrix_b
 from cartwise.sources.sinks import write_parquet
 from cartwise.sources.tables import LINES_SCHEMA, distinct_lines, load_shop
@@ -32,3 +34,13 @@ def test_sketches_of_a_user_are_made_in_one_task(spark, data_root):
     sketching = plan.index("approx_count_distinct")
     last = plan.rindex("approx_count_distinct")
     assert "Exchange" not in plan[sketching:last]
+
+
+def test_lines_of_an_order_are_counted_once_without_hashing_them_all(spark, data_root):
+    prior = spark.createDataFrame([(-1, 1, 1, 0), (-1, 2, 2, 0)], LINES_SCHEMA)
+    train = spark.createDataFrame([(-1, 2, 1, 0), (-1, 3, 2, 0)], LINES_SCHEMA)
+    data = replace(load_shop(spark, f"{data_root}/sf0.001"), prior_lines=prior, train_lines=train)
+    found = quality.order_line_completeness(data)
+    assert [tuple(r) for r in found.where("order_id = -1").collect()] == [(-1, False, None, 3, "orphan")]
+    keys = [line.split("functions=")[0] for line in _plan(found).splitlines() if "Aggregate(" in line]
+    assert keys and not any("product_id" in k for k in keys)
