@@ -29,6 +29,11 @@ def test_matrix_b_is_built_from_its_profile_without_a_shuffle(spark, data_root,
     assert matrix.count() == jobs.build_feature_matrix_b(spark, source).count() > 0
 
 
+def test_pair_profile_reads_and_shuffles_the_prior_lines_once(spark, data_root):
+    plan = _plan(features_b.pair_profile(load_shop(spark, f"{data_root}/sf0.001")))
+    assert plan.count("/prior_lines.parquet") == 1
+
+
 def test_sketches_of_a_user_are_made_in_one_task(spark, data_root):
     plan = _plan(sketches.approx_distinct_products_per_user(load_shop(spark, f"{data_root}/sf0.001")))
     sketching = plan.index("approx_count_distinct")
