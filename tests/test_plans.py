@@ -5,6 +5,7 @@ from dataclasses import replace
 from cartwise import jobs
 from cartwise.operators import features_b, quality, sketches
 from cartwise.plans import matrix_b
+from cartwise.sources import tables
 from cartwise.sources.sinks import write_parquet
 from cartwise.sources.tables import LINES_SCHEMA, distinct_lines, load_shop
 
@@ -20,6 +21,18 @@ def test_copies_of_lines_are_found_by_sorting(spark):
     assert "Aggregate" not in _plan(found)
 
 
+def test_lines_are_dealt_to_more_tasks_as_they_grow(spark, data_root, monkeypatch):
+    source = f"{data_root}/sf0.001"
+    assert load_shop(spark, source).tasks is None
+    monkeypatch.setattr(tables, "TASK_BYTES", 1000)
+    data = load_shop(spark, source)
+    assert data.tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    joined = data.prior_lines.join(data.orders, "order_id")
+    assert _plan(joined).count("Exchange") == 2  # orders and lines meet without a further shuffle
+    assert joined.rdd.getNumPartitions() == data.tasks
+    assert joined.count() == load_shop(spark, source).prior_lines.join(data.orders, "order_id").count() > 0
+
+
 def test_matrix_b_is_built_from_its_profile_without_a_shuffle(spark, data_root, tmp_path):
     source = f"{data_root}/sf0.001"
     profile = write_parquet(features_b.pair_profile(load_shop(spark, source)), f"{tmp_path}/pairs")
