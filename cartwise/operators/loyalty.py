@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwise.operators.calendar import final_orders, prior_orders
 from cartwise.operators.features_b import PAIR, expected_gap, final_order_per_user, pair_gaps
-from cartwise.sources.tables import ShopData
+from cartwise.sources.tables import ShopData, dealt
 
 
 def numbered_lines(data: ShopData) -> DataFrame:
@@ -51,22 +51,39 @@ def days_to_next_purchase_estimate(data: ShopData) -> DataFrame:
     )
 
 
-def product_substitution_pairs(data: ShopData, min_switches: int = 20) -> DataFrame:
+def purchase_steps(data: ShopData) -> DataFrame:
+    """(user_id, product_id, aisle_id, steps): the order steps in which a user bought each product that has an aisle."""
+    aisles = data.products.where("aisle_id is not null").select("product_id", "aisle_id").distinct()
+    lines = dealt(numbered_lines(data), "user_id", data.tasks)
+    return lines.groupBy(*PAIR).agg(F.collect_list("step").alias("steps")).join(aisles, "product_id")
+
+
+def product_substitution_pairs(bought: DataFrame, min_switches: int = 20) -> DataFrame:
     """Product pairs of one aisle that the same users alternate between but rarely buy together.
 
-    A user's orders of a product are kept as one list of order steps, so a
-    pair of products costs one row per user that bought both. A product in
+    ``bought`` are the ``purchase_steps``; store them first, as they are read twice.
+    What a user bought of an aisle is gathered in one row and paired there. A product in
     n orders takes part in at most 2n switches, which rules out rare products
     before they are paired.
     """
-    aisles = data.products.where("aisle_id is not null").select("product_id", "aisle_id").distinct()
-    bought = numbered_lines(data).groupBy(*PAIR).agg(F.collect_list("step").alias("steps"))
     often = (
         bought.groupBy("product_id").agg(F.sum(F.size("steps")).alias("n")).where(2 * F.col("n") >= min_switches)
     )
-    lists = bought.join(often, "product_id", "left_semi").join(aisles, "product_id")
-    a = lists.select("user_id", "aisle_id", F.col("product_id").alias("product_a"), F.col("steps").alias("a"))
-    b = lists.select("user_id", "aisle_id", F.col("product_id").alias("product_b"), F.col("steps").alias("b"))
+    own = F.array_sort(F.collect_list(F.struct("product_id", "steps")))
+    of_aisle = bought.join(often, "product_id", "left_semi").groupBy("user_id", "aisle_id").agg(own.alias("own"))
+    pairs = (
+        of_aisle.where(F.size("own") > 1)
+        .select("aisle_id", "own", F.posexplode("own").alias("place", "first"))
+        .select("aisle_id", "first", F.explode(F.slice("own", F.col("place") + 2, F.size("own"))).alias("second"))
+        .where("first.product_id < second.product_id")
+        .select(
+            F.col("first.product_id").alias("product_a"),
+            F.col("second.product_id").alias("product_b"),
+            "aisle_id",
+            F.col("first.steps").alias("a"),
+            F.col("second.steps").alias("b"),
+        )
+    )
     # orders with one of the two only, in order; the last bit tells which
     one = F.array_sort(
         F.concat(
@@ -76,9 +93,7 @@ def product_substitution_pairs(data: ShopData, min_switches: int = 20) -> DataFr
     )
     changes = F.zip_with("one", F.slice("one", 2, F.greatest(F.size("one"), F.lit(1))), lambda x, y: (x % 2) != (y % 2))
     per_user = (
-        a.join(b, ["user_id", "aisle_id"])
-        .where("product_a < product_b")
-        .select(
+        pairs.select(
             "product_a",
             "product_b",
             "aisle_id",

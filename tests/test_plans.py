@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 from cartwise import jobs
-from cartwise.operators import features_b, quality, sketches
+from cartwise.operators import features_b, loyalty, quality, sketches
 from cartwise.plans import matrix_b
 from cartwise.sources import tables
 from cartwise.sources.sinks import write_parquet
@@ -47,6 +47,11 @@ def test_pair_profile_reads_and_shuffles_the_prior_lines_once(spark, data_root):
     assert plan.count("/prior_lines.parquet") == 1
 
 
+def test_orders_are_never_broadcast(spark, data_root):
+    steps = _plan(loyalty.purchase_steps(load_shop(spark, f"{data_root}/sf0.001")))
+    assert "SortMergeJoin [order_id" in steps and "BroadcastHashJoin [order_id" not in steps
+
+
 def test_sketches_of_a_user_are_made_in_one_task(spark, data_root):
     plan = _plan(sketches.approx_distinct_products_per_user(load_shop(spark, f"{data_root}/sf0.001")))
     sketching = plan.index("approx_count_distinct")
