@@ -1,7 +1,10 @@
 """Large tables are neither held in hash tables of single lines nor shuffled more than needed."""
 
+import re
 from dataclasses import replace
 
+import pytest
+
 from cartwise import jobs
 from cartwise.operators import features_b, loyalty, quality, sketches
 from cartwise.plans import matrix_b
@@ -47,6 +50,13 @@ def test_pair_profile_reads_and_shuffles_the_prior_lines_once(spark, data_root):
     assert plan.count("/prior_lines.parquet") == 1
 
 
+@pytest.mark.parametrize("name", ["single_purchase_pairs", "user_order_span"])
+def test_pairs_are_summed_up_where_the_lines_of_their_user_are(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert re.search(r"hashpartitioning\(user_id#\d+L, \d+\), REPARTITION", plan)
+    assert not re.search(r"hashpartitioning\(user_id#\d+L, product_id", plan)
+
+
 def test_orders_are_never_broadcast(spark, data_root):
     steps = _plan(loyalty.purchase_steps(load_shop(spark, f"{data_root}/sf0.001")))
     assert "SortMergeJoin [order_id" in steps and "BroadcastHashJoin [order_id" not in steps
