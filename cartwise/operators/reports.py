@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.exprs import day_part, safe_ratio
-from cartwise.sources.tables import ShopData
+from cartwise.sources.tables import ShopData, dealt
 
 
 def _lines_with_known_order(data: ShopData) -> DataFrame:
@@ -97,8 +97,9 @@ def days_between_orders_histogram(data: ShopData) -> DataFrame:
 
 def user_top_products(data: ShopData, k: int = 5) -> DataFrame:
     """Per user, the k products bought in most prior orders."""
+    lines = data.prior_lines.join(data.orders.select("order_id", "user_id", "order_number"), "order_id")
     per_pair = (
-        data.prior_lines.join(data.orders.select("order_id", "user_id", "order_number"), "order_id")
+        dealt(lines, "user_id", data.tasks)
         .groupBy("user_id", "product_id")
         .agg(F.count(F.lit(1)).alias("purchases"), F.max("order_number").alias("last_order_number"))
     )
