@@ -50,7 +50,7 @@ def test_pair_profile_reads_and_shuffles_the_prior_lines_once(spark, data_root):
     assert plan.count("/prior_lines.parquet") == 1
 
 
-@pytest.mark.parametrize("name", ["single_purchase_pairs", "user_order_span", "user_top_products"])
+@pytest.mark.parametrize("name", ["single_purchase_pairs", "user_order_span", "user_top_products", "day_part_mode"])
 def test_pairs_are_summed_up_where_the_lines_of_their_user_are(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     assert re.search(r"hashpartitioning\(user_id#\d+L, \d+\), REPARTITION", plan)
