@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.sources.tables import RawShopData, ShopData
+from cartwise.sources.tables import RawShopData, ShopData, dealt
 
 
 def _repeated_rows(df: DataFrame) -> DataFrame:
@@ -98,15 +98,14 @@ def reorder_label_check(data: ShopData) -> DataFrame:
     product has a smaller order number than the line's order.
     """
     owners = data.orders.select("order_id", "user_id", "order_number")
-    first_prior = (
-        data.prior_lines.join(owners, "order_id")
-        .groupBy("user_id", "product_id")
-        .agg(F.min("order_number").alias("first_prior"))
-    )
-    lines = data.prior_lines.unionByName(data.train_lines).join(owners, "order_id")
-    expected = F.when(F.col("first_prior") < F.col("order_number"), 1).otherwise(0)
+    prior, train = (lines.join(owners, "order_id") for lines in (data.prior_lines, data.train_lines))
+    lines = prior.withColumn("prior_order", F.col("order_number")).unionByName(train.withColumn("prior_order", F.lit(None).cast("int")))
+    first_prior = F.min("prior_order").over(Window.partitionBy("user_id", "product_id"))
+    known = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+    expected = F.when(known & (F.col("first_prior") < F.col("order_number")), 1).otherwise(0)
     return (
-        lines.join(first_prior, ["user_id", "product_id"], "left")
+        dealt(lines, "user_id", data.tasks)
+        .withColumn("first_prior", first_prior)
         .select("order_id", "product_id", "reordered", expected.alias("expected"))
         .filter(F.col("reordered") != F.col("expected"))
     )

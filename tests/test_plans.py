@@ -50,13 +50,22 @@ def test_pair_profile_reads_and_shuffles_the_prior_lines_once(spark, data_root):
     assert plan.count("/prior_lines.parquet") == 1
 
 
-@pytest.mark.parametrize("name", ["single_purchase_pairs", "user_order_span", "user_top_products", "day_part_mode"])
+@pytest.mark.parametrize("name", ["single_purchase_pairs", "user_order_span", "user_top_products", "reorder_label_check", "day_part_mode"])
 def test_pairs_are_summed_up_where_the_lines_of_their_user_are(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     assert re.search(r"hashpartitioning\(user_id#\d+L, \d+\), REPARTITION", plan)
     assert not re.search(r"hashpartitioning\(user_id#\d+L, product_id", plan)
 
 
+def test_wrong_reorder_flags_are_found_in_prior_and_train_lines(spark, data_root):
+    orders = spark.createDataFrame([(1, 1, "prior", 1), (2, 1, "prior", 2), (3, 1, "train", 3)], "order_id long, user_id long, eval_set string, order_number int")
+    prior = spark.createDataFrame([(1, 1, 1, 1), (2, 1, 1, 0), (2, 3, 2, 0)], LINES_SCHEMA)
+    train = spark.createDataFrame([(3, 1, 1, 1), (3, 2, 2, 1), (3, 3, 3, 0)], LINES_SCHEMA)
+    data = replace(load_shop(spark, f"{data_root}/sf0.001"), orders=orders, prior_lines=prior, train_lines=train)
+    found = sorted(map(tuple, quality.reorder_label_check(data).collect()))
+    assert found == [(1, 1, 1, 0), (2, 1, 0, 1), (3, 2, 1, 0), (3, 3, 0, 1)]
+
+
 def test_orders_are_never_broadcast(spark, data_root):
     steps = _plan(loyalty.purchase_steps(load_shop(spark, f"{data_root}/sf0.001")))
     assert "SortMergeJoin [order_id" in steps and "BroadcastHashJoin [order_id" not in steps
