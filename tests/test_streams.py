@@ -33,3 +33,16 @@ def test_batches_of_any_size_give_the_same_counts_and_leave_the_session_as_it_wa
     found = counts.current(streams.PRODUCT_COUNTS_SCHEMA).select("product_id", "lines")
     lines = read_table(spark, source, "prior_lines").dropDuplicates(["order_id", "product_id"])
     assert normalise(map(tuple, found.collect())) == normalise(map(tuple, lines.groupBy("product_id").count().collect()))
+
+
+def test_state_is_written_without_counting_its_keys(spark, data_root, tmp_path):
+    setting, seen = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", []
+    counts = streams.order_time_counts(streams.stream_table(spark, f"{data_root}/sf0.001", "shop_orders"))
+
+    def look(rows, _):
+        rows.count()  # a micro-batch must be read
+        seen.append(rows._jdf.sparkSession().conf().get(setting, "true"))
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(look)
+    streams._drain(spark, writer, str(tmp_path))
+    assert seen and set(seen) == {"false"}
