@@ -11,6 +11,7 @@ from cartwise.plans import matrix_b
 from cartwise.sources import tables
 from cartwise.sources.sinks import write_parquet
 from cartwise.sources.tables import LINES_SCHEMA, distinct_lines, load_shop
+from tests.compare import normalise
 
 
 def _plan(df) -> str:
@@ -66,11 +67,19 @@ def test_wrong_reorder_flags_are_found_in_prior_and_train_lines(spark, data_root
     assert found == [(1, 1, 1, 0), (2, 1, 0, 1), (3, 2, 1, 0), (3, 3, 0, 1)]
 
 
-def test_orders_are_never_broadcast(spark, data_root):
+def test_large_orders_are_not_broadcast(spark, data_root, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_BYTES", 1000)
     steps = _plan(loyalty.purchase_steps(load_shop(spark, f"{data_root}/sf0.001")))
     assert "SortMergeJoin [order_id" in steps and "BroadcastHashJoin [order_id" not in steps
 
 
+def test_large_tables_give_the_same_lines(spark, data_root, monkeypatch):
+    source = f"{data_root}/sf0.001"
+    expected = jobs.denormalised_lines(spark, source).collect()
+    monkeypatch.setattr(tables, "TASK_BYTES", 1000)
+    assert normalise(map(tuple, jobs.denormalised_lines(spark, source).collect())) == normalise(map(tuple, expected))
+
+
 def test_sketches_of_a_user_are_made_in_one_task(spark, data_root):
     plan = _plan(sketches.approx_distinct_products_per_user(load_shop(spark, f"{data_root}/sf0.001")))
     sketching = plan.index("approx_count_distinct")
