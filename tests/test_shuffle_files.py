@@ -5,6 +5,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from cartwise.models import second_order
 from cartwise.session import brief_shuffles
 from cartwise.sources.sinks import write_parquet
 
@@ -39,6 +40,11 @@ def test_stored_table(spark, left_behind, tmp_path):
     assert not left_behind(lambda: write_parquet(sums, str(tmp_path / "sums")))
 
 
+def test_boosted_trees(spark, left_behind, tmp_path):
+    settings = second_order.Boosting(rounds=2, depth=2)
+    assert not left_behind(lambda: second_order.fit(_rows(spark), ["x", "z"], "y", str(tmp_path / "fit"), settings))
+
+
 def test_setting_is_restored(spark):
     key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(key)
