@@ -5,7 +5,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from cartwise.models import second_order
+from cartwise.models import bagging, second_order
 from cartwise.session import brief_shuffles
 from cartwise.sources.sinks import write_parquet
 
@@ -45,6 +45,11 @@ def test_boosted_trees(spark, left_behind, tmp_path):
     assert not left_behind(lambda: second_order.fit(_rows(spark), ["x", "z"], "y", str(tmp_path / "fit"), settings))
 
 
+def test_forests(spark, left_behind, tmp_path):
+    blocks = bagging.store_blocks(_rows(spark), ["x", "z"], "y", ["id"], str(tmp_path / "blocks"))
+    assert not left_behind(lambda: bagging.fit(blocks, bagging.Bagging(trees=3, depth=2)))
+
+
 def test_setting_is_restored(spark):
     key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(key)
