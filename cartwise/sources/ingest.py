@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.sources.tables import dealt, tasks_for
+
 EVAL_SETS = ("prior", "train", "test")
 ORDER_FIELDS = [
     "order_id",
@@ -86,18 +88,18 @@ def classify_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     ``orders`` are raw order rows; a line needs an order with its order_id
     and the line's eval_set.
     """
-    rows = lines.select(*LINE_FIELDS, "eval_set").distinct()
-    owners = orders.select("order_id", F.col("eval_set").alias("order_set"), F.lit(True).alias("known")).distinct()
+    # all steps need the lines of an order together, so they are shuffled once
+    rows = dealt(lines.select(*LINE_FIELDS, "eval_set"), "order_id", tasks_for(lines)).distinct()
+    owners = orders.groupBy("order_id").agg(F.collect_set("eval_set").alias("order_sets"))
     versions = F.count(F.lit(1)).over(Window.partitionBy("order_id", "product_id", "eval_set"))
-    joined = rows.join(
-        owners, (rows["order_id"] == owners["order_id"]) & (rows["eval_set"] == owners["order_set"]), "left"
-    ).select(rows["*"], owners["known"])
+    joined = rows.withColumn("versions", versions).join(owners, "order_id", "left")
+    known = F.coalesce(F.array_contains("order_sets", F.col("eval_set")), F.lit(False))
     reason = F.coalesce(
         line_row_problem(),
-        F.when(versions > 1, "conflicting_copies"),
-        F.when(F.col("known").isNull(), "orphan_line"),
+        F.when(F.col("versions") > 1, "conflicting_copies"),
+        F.when(~known, "orphan_line"),
     )
-    return joined.withColumn("reason", reason).drop("known")
+    return joined.select(*LINE_FIELDS, "eval_set", reason.alias("reason"))
 
 
 def tag_lines(prior_lines: DataFrame, train_lines: DataFrame) -> DataFrame:
