@@ -5,6 +5,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from cartwise import jobs
 from cartwise.models import bagging, second_order
 from cartwise.session import brief_shuffles
 from cartwise.sources.sinks import write_parquet
@@ -50,6 +51,12 @@ def test_forests(spark, left_behind, tmp_path):
     assert not left_behind(lambda: bagging.fit(blocks, bagging.Bagging(trees=3, depth=2)))
 
 
+def test_importance_of_inputs(spark, left_behind, data_root):
+    source = f"{data_root}/sf0.001"
+    jobs.train_sample(spark, source, 0.1, 42).count()
+    assert not left_behind(lambda: jobs.forest_feature_importance(spark, source, 0.1, 7))
+
+
 def test_setting_is_restored(spark):
     key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(key)
