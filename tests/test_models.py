@@ -115,3 +115,16 @@ def test_buyers_by_aisle_are_close(spark, data_root):
     got = {r.aisle_id: r.buyers_est for r in jobs.approx_buyers_by_aisle(spark, f"{data_root}/sf0.01").collect()}
     assert set(got) == set(exact)
     assert all(abs(got[a] - n) <= (0.05 * n if n >= 1000 else 10) for a, n in exact.items())
+
+
+def test_forest_over_all_departments_is_stored_and_scores_every_row(spark, source):
+    scores = jobs.forest_all_departments(spark, source, num_trees=10)
+    test = jobs.build_feature_matrix_a_test(spark, source)
+    assert scores.columns == ["user_id", "product_id", "weekend", "probability", "label"]
+    assert scores.count() == test.count() > 0
+    assert scores.where("probability not between 0 and 1 or label <> cast(probability > 0.3 as int)").count() == 0
+    # a second call applies the same trees
+    again = jobs.forest_all_departments(spark, source, num_trees=10, threshold=0.5)
+    assert scores.drop("label").exceptAll(again.drop("label")).count() == 0
+    paths = {f.rsplit("/", 1)[0].split(":", 1)[-1] for f in again.inputFiles()}
+    assert any("/forest_all_departments/" in p for p in paths)
